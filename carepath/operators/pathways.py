@@ -165,14 +165,16 @@ def flow_links(paths: DataFrame, max_step: int = 3, keys: Sequence[str] = ()) ->
             .agg(F.count(F.lit(1)).alias("stays")))
 
 
-def flow_nodes(paths: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+def flow_nodes(paths: DataFrame, keys: Sequence[str] = (), label_name: str = "label") -> DataFrame:
     """Distinct non-null (step, label) nodes, numbered from 0 by step then label.
 
     The numbering window runs over the distinct nodes only (at most
     ``max_step`` times the number of labels), never over stays.
     """
-    nodes = (paths.select(*keys, F.posexplode("path").alias("pos", "label"))
-             .filter(F.col("label").isNotNull())
-             .select(*keys, (F.col("pos") + 1).cast("int").alias("step"), "label").distinct())
-    w = Window.partitionBy(*keys).orderBy("step", "label") if keys else Window.orderBy("step", "label")
-    return nodes.select((F.row_number().over(w) - 1).cast("int").alias("node_id"), *keys, "step", "label")
+    nodes = (paths.select(*keys, F.posexplode("path").alias("pos", "_node"))
+             .filter(F.col("_node").isNotNull())
+             .select(*keys, (F.col("pos") + 1).cast("int").alias("step"), F.col("_node").alias(label_name))
+             .distinct())
+    order = ("step", label_name)
+    w = Window.partitionBy(*keys).orderBy(*order) if keys else Window.orderBy(*order)
+    return nodes.select((F.row_number().over(w) - 1).cast("int").alias("node_id"), *keys, *order)

@@ -79,6 +79,17 @@ class StudyRun:
         """All retained records with bare code and per-set flags (no eligibility)."""
         return co.flag_records(co.retained_records(self.wh.diagnoses, self.study), self.study)
 
+    @cached_property
+    def all_stay_flags(self) -> DataFrame:
+        """Stays (eligible or not) with an index-set record, with their flags."""
+        return co.cohort_stay_flags(self.flagged_records, self.study)
+
+    @cached_property
+    def all_located_records(self) -> DataFrame:
+        """Every retained record located, with emergency flags (no cohort filter)."""
+        located = att.locate_diagnoses(self.flagged_records, self.concepts_b, self.dimension_b)
+        return att.flag_emergency_coded(located, self.study)
+
     @cached_property
     def cohort(self) -> DataFrame:
         """Eligible stays with an index-set record: visit_id, patient_id, stay flags."""
@@ -146,12 +157,24 @@ class StudyRun:
         return out.select(*STAY_COLUMNS)
 
     # -- departments -------------------------------------------------------
+    @cached_property
+    def stay_department_flags(self) -> DataFrame:
+        """Per (cohort stay, category, sub-category) of record locations: set flags there."""
+        return att.stay_departments(self.located_records, self.study)
+
+    @cached_property
+    def stay_department_sets(self) -> DataFrame:
+        """As ``stay_departments`` but with the raw sets (no precedence, no residual)."""
+        s = self.study
+        return self.stay_department_flags.select(
+            "visit_id", "category", "sub_category",
+            labels_from_flags(s.set_names, scope="per_cat").alias("labels_per_cat"))
+
     @cached_property
     def stay_departments(self) -> DataFrame:
         """Per (cohort stay, category, sub-category) of record locations: labels_per_cat."""
         s = self.study
-        per_cat = att.stay_departments(self.located_records, s)
-        per_cat = final_labels(per_cat, s, "per_cat")
+        per_cat = final_labels(self.stay_department_flags, s, "per_cat")
         return per_cat.select("visit_id", "category", "sub_category",
                               labels_from_flags(s.label_names, scope="per_cat").alias("labels_per_cat"))
 
