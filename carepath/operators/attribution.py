@@ -50,12 +50,26 @@ def _first_record_key() -> F.Column:
 def emergency_stay_flags(emergency_flagged: DataFrame, study: Study) -> DataFrame:
     """Per stay: sets coded in emergency, and those of its first record if coded there."""
     names = study.set_names
+    return stay_record_summary(emergency_flagged, study).select(
+        "visit_id", *[flag_col(n, sc) for sc in ("emergency", "emergency_first") for n in names])
+
+
+def stay_record_summary(emergency_flagged: DataFrame, study: Study) -> DataFrame:
+    """Per stay, in one aggregation: set and cancer flags, emergency flags, first-record flags.
+
+    The records are already located (broadcast lookups, no shuffle), so a
+    single shuffle on ``visit_id`` yields every stay-level flag; partial
+    aggregation runs before it.
+    """
+    names = study.set_names
     first = F.min(F.struct(_first_record_key().alias("k"),
                            F.struct(*[F.col(flag_col(n, "emergency")).alias(n) for n in names])
                            .alias("v"))).alias("first")
     agg = emergency_flagged.groupBy("visit_id").agg(
+        *[F.max(flag_col(n)).alias(flag_col(n)) for n in list(names) + ["cancer"]],
         *[F.max(flag_col(n, "emergency")).alias(flag_col(n, "emergency")) for n in names], first)
-    return agg.select("visit_id", *[flag_col(n, "emergency") for n in names],
+    return agg.select("visit_id", *[flag_col(n) for n in list(names) + ["cancer"]],
+                      *[flag_col(n, "emergency") for n in names],
                       *[F.col(f"first.v.{n}").alias(flag_col(n, "emergency_first")) for n in names])
 
 

@@ -40,6 +40,20 @@ def stay_steps(located_movements: DataFrame) -> DataFrame:
                     F.transform("_p", lambda x: x["id"]).alias("step_ids")))
 
 
+def stay_steps_and_final_activity(located_movements: DataFrame) -> DataFrame:
+    """``stay_steps`` and ``final_activity`` in one aggregation per stay."""
+    entry = F.struct(*nulls_first("visit_detail_start_date"), F.col("visit_detail_id").alias("id"),
+                     F.col("category").alias("category"))
+    last = F.struct(F.col("visit_detail_start_date").isNotNull().alias("n"),
+                    F.col("visit_detail_start_date").alias("t"), F.col("visit_detail_id").alias("i"))
+    return (located_movements.groupBy("visit_id")
+            .agg(F.array_sort(F.collect_list(entry)).alias("_p"),
+                 F.max(F.struct(last.alias("k"), F.col("activity").alias("a"))).alias("_m"))
+            .select("visit_id", F.transform("_p", lambda x: x["category"]).alias("steps"),
+                    F.transform("_p", lambda x: x["id"]).alias("step_ids"),
+                    F.col("_m.a").alias("final_activity")))
+
+
 def final_activity(located_movements: DataFrame) -> DataFrame:
     """Activity of the latest passage (null dates rank after all dates), ties by largest id."""
     # Under max, a known date beats a null one, then the later date, then the larger id.

@@ -69,21 +69,25 @@ def classify_departments(units: DataFrame, lookup: DataFrame) -> DataFrame:
                     F.coalesce("_sub", F.lit(NOT_SPECIFIED)).alias("sub_category")))
 
 
-def apply_category_overrides(classified: DataFrame, padded: DataFrame) -> DataFrame:
-    """An override of the same code replaces the category only (even NOT SPECIFIED)."""
-    ov = padded.select("cd_ufr", F.col("category").alias("_ov")).distinct()
-    return (classified.join(ov, "cd_ufr", "left")
-            .select("cd_ufr", "start_validity_date", "end_validity_date", "department", "activity",
-                    F.coalesce("_ov", "category").alias("category"), "sub_category")
-            .distinct())
+def apply_category_overrides(classified: DataFrame, padded: DataFrame, distinct: bool = True) -> DataFrame:
+    """An override of the same code replaces the category only (even NOT SPECIFIED).
+
+    A code repeated in the overrides (once per entry mode) yields identical
+    rows, which the final ``distinct`` removes.
+    """
+    ov = padded.select("cd_ufr", F.col("category").alias("_ov"))
+    out = (classified.join(ov, "cd_ufr", "left")
+           .select("cd_ufr", "start_validity_date", "end_validity_date", "department", "activity",
+                   F.coalesce("_ov", "category").alias("category"), "sub_category"))
+    return out.distinct() if distinct else out
 
 
-def append_unlisted_units(defaults: DataFrame, stacked: DataFrame) -> DataFrame:
+def append_unlisted_units(defaults: DataFrame, stacked: DataFrame, distinct: bool = True) -> DataFrame:
     """Override rows whose code is in no directory level, as dimension rows."""
-    known = stacked.select("cd_ufr").distinct()
-    return (defaults.join(known, "cd_ufr", "left_anti")
-            .withColumn("department", F.lit("nan"))
-            .select(*DIMENSION_COLUMNS).distinct())
+    out = (defaults.join(stacked.select("cd_ufr"), "cd_ufr", "left_anti")
+           .withColumn("department", F.lit("nan"))
+           .select(*DIMENSION_COLUMNS))
+    return out.distinct() if distinct else out
 
 
 def harmonize_rehabilitation(units: DataFrame) -> DataFrame:
@@ -99,13 +103,19 @@ def harmonize_rehabilitation(units: DataFrame) -> DataFrame:
     })
 
 
-def build_unit_dimension(directory: DataFrame, lookup: DataFrame, overrides: DataFrame) -> DataFrame:
-    """The whole dimension: one row per distinct (code, validity, department, ...) row."""
+def build_unit_dimension(directory: DataFrame, lookup: DataFrame, overrides: DataFrame,
+                         broadcast_directory: bool = True) -> DataFrame:
+    """The whole dimension: one row per distinct (code, validity, department, ...) row.
+
+    All inputs are lookups; with the lookups broadcast the only shuffle is
+    the final ``distinct``.
+    """
     stacked = fill_unspecified(stack_unit_levels(directory))
     classified = classify_departments(stacked, lookup)
     padded = pad_unit_codes(overrides)
-    overridden = apply_category_overrides(classified, padded)
-    appended = append_unlisted_units(override_defaults(padded), stacked)
+    overridden = apply_category_overrides(classified, padded, distinct=False)
+    known = F.broadcast(stacked) if broadcast_directory else stacked
+    appended = append_unlisted_units(override_defaults(padded), known, distinct=False)
     return (harmonize_rehabilitation(overridden.select(*DIMENSION_COLUMNS)
                                      .unionByName(appended.select(*DIMENSION_COLUMNS)))
             .distinct())

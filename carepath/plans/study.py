@@ -26,8 +26,9 @@ from carepath.operators import attribution as att
 from carepath.operators import cohort as co
 from carepath.operators import pathways as pw
 from carepath.operators import units as un
-from carepath.operators.joins import bounded_broadcast
+from carepath.operators.joins import MAX_BROADCAST_ROWS, bounded_broadcast
 from carepath.operators.labels import final_labels
+from carepath.sources import store
 from carepath.sources.tables import Warehouse
 from carepath.spec import BROAD, Study
 
@@ -39,10 +40,20 @@ STAY_COLUMNS = ("visit_id", "patient_id", "labels_any", "labels_emergency", "lab
 class StudyRun:
     """Derived tables of ``study`` over the warehouse folder ``tables_dir``."""
 
-    def __init__(self, spark: SparkSession, tables_dir: str, study: Study = BROAD):
+    def __init__(self, spark: SparkSession, tables_dir: str, study: Study = BROAD,
+                 materialize: bool = False):
         self.spark = spark
         self.study = study
         self.wh = Warehouse(spark, tables_dir)
+        self.materialize = materialize
+
+    @cached_property
+    def work_folder(self) -> str:
+        return store.run_folder(self.spark, f"study-{self.study.name}")
+
+    def _shared(self, df: DataFrame, name: str) -> DataFrame:
+        """Intermediates used by several branches are written once and read back."""
+        return store.materialize(df, self.work_folder, name) if self.materialize else df
 
     # -- lookups -----------------------------------------------------------
     @cached_property
@@ -50,7 +61,9 @@ class StudyRun:
         wh = self.wh
         lookup = bounded_broadcast(wh.department_lookup, wh.row_count("department_category"))
         overrides = bounded_broadcast(wh.unit_overrides, wh.row_count("unit_overrides"))
-        return un.build_unit_dimension(wh.unit_directory, lookup, overrides)
+        small_directory = wh.row_count("unit_directory") <= MAX_BROADCAST_ROWS
+        dim = un.build_unit_dimension(wh.unit_directory, lookup, overrides, small_directory)
+        return self._shared(dim, "dimension")
 
     @cached_property
     def dimension_bound(self) -> int:
@@ -90,30 +103,48 @@ class StudyRun:
         located = att.locate_diagnoses(self.flagged_records, self.concepts_b, self.dimension_b)
         return att.flag_emergency_coded(located, self.study)
 
+    @cached_property
+    def eligible_located_records(self) -> DataFrame:
+        """Retained records of eligible stays, located, with emergency flags."""
+        kept = self.flagged_records.join(self.eligible.select("visit_id"), "visit_id", "left_semi")
+        located = att.locate_diagnoses(kept, self.concepts_b, self.dimension_b)
+        return att.flag_emergency_coded(located, self.study)
+
+    @cached_property
+    def cohort_summary(self) -> DataFrame:
+        """Per cohort stay: set, cancer, emergency and first-record flags (one aggregation)."""
+        s = self.study
+        summary = att.stay_record_summary(self.eligible_located_records, s)
+        return summary.filter(F.col(flag_col(s.index_set)) == 1)
+
     @cached_property
     def cohort(self) -> DataFrame:
         """Eligible stays with an index-set record: visit_id, patient_id, stay flags."""
-        return co.build_cohort(self.flagged_records, self.eligible, self.study)
+        s = self.study
+        flags = self.cohort_summary.select("visit_id", *[flag_col(n) for n in list(s.set_names) + ["cancer"]])
+        return flags.join(self.eligible.select("visit_id", "patient_id"), "visit_id", "inner")
 
     @cached_property
     def cohort_records(self) -> DataFrame:
         """Retained records of cohort stays."""
-        return co.cohort_records(self.flagged_records, self.cohort)
+        return co.cohort_records(self.flagged_records, self.cohort_summary)
 
     @cached_property
     def located_records(self) -> DataFrame:
         """Cohort records with location name and unit attributes, and emergency flags."""
-        located = att.locate_diagnoses(self.cohort_records, self.concepts_b, self.dimension_b)
-        return att.flag_emergency_coded(located, self.study)
+        return self.eligible_located_records.join(self.cohort_summary.select("visit_id"), "visit_id",
+                                                  "left_semi")
 
     @cached_property
     def emergency_flags(self) -> DataFrame:
-        return att.emergency_stay_flags(self.located_records, self.study)
+        names = self.study.set_names
+        return self.cohort_summary.select(
+            "visit_id", *[flag_col(n, sc) for sc in ("emergency", "emergency_first") for n in names])
 
     @cached_property
     def cohort_movements(self) -> DataFrame:
         """Passages of cohort stays (raw), semi-joined early."""
-        return self.wh.movements.join(self.cohort.select("visit_id"), "visit_id", "left_semi")
+        return self.wh.movements.join(self.cohort_summary.select("visit_id"), "visit_id", "left_semi")
 
     @cached_property
     def located_movements(self) -> DataFrame:
@@ -122,23 +153,21 @@ class StudyRun:
     @cached_property
     def steps(self) -> DataFrame:
         """Per cohort stay with passages: steps and final activity."""
-        return pw.stay_steps(self.located_movements).join(
-            pw.final_activity(self.located_movements), "visit_id", "inner")
+        return pw.stay_steps_and_final_activity(self.located_movements)
 
     @cached_property
     def stay_labels(self) -> DataFrame:
         """Per cohort stay: label lists in the three scopes after precedence and residual."""
         s = self.study
         names = s.set_names
-        flags = self.cohort.select("visit_id", "patient_id", F.col(flag_col("cancer")).alias("visit_cancer"),
-                                   *[F.col(flag_col(n)).alias(flag_col(n, "any")) for n in names])
-        em = self.emergency_flags
-        joined = flags.join(em, "visit_id", "left").fillna(
-            0, subset=[flag_col(n, sc) for sc in ("emergency", "emergency_first") for n in names])
+        joined = self.cohort_summary.select(
+            "visit_id", F.col(flag_col("cancer")).alias("visit_cancer"),
+            *[F.col(flag_col(n)).alias(flag_col(n, "any")) for n in names],
+            *[flag_col(n, sc) for sc in ("emergency", "emergency_first") for n in names])
         for scope in ("any", "emergency", "emergency_first"):
             joined = final_labels(joined, s, scope)
         return joined.select(
-            "visit_id", "patient_id",
+            "visit_id",
             *[labels_from_flags(s.label_names, scope=sc).alias(f"labels_{sc}")
               for sc in ("any", "emergency", "emergency_first")],
             "visit_cancer")
@@ -151,10 +180,10 @@ class StudyRun:
                                  "length_of_stay", "age"),
             self.wh.patients)
         out = (self.stay_labels
-               .join(attrs.drop("patient_id"), "visit_id", "inner")
+               .join(attrs, "visit_id", "inner")
                .join(self.steps.select("visit_id", "steps", "final_activity"), "visit_id", "left")
                .withColumn("steps", F.coalesce("steps", F.array(F.lit(None).cast("string")))))
-        return out.select(*STAY_COLUMNS)
+        return self._shared(out.select(*STAY_COLUMNS), "stays")
 
     # -- departments -------------------------------------------------------
     @cached_property

@@ -79,3 +79,16 @@ def shared_folder(spark: SparkSession) -> str:
 def run_folder(spark: SparkSession, purpose: str) -> str:
     """A fresh folder under the shared folder for one job run."""
     return os.path.join(shared_folder(spark), "carepath-runs", f"{purpose}-{uuid.uuid4().hex[:12]}")
+
+
+def materialize(df: DataFrame, folder: str, name: str) -> DataFrame:
+    """Write ``df`` as Parquet under ``folder/name`` and read it back.
+
+    This cuts the lineage of an intermediate used several times (the plan
+    that reads it is a plain scan), and the read-back table carries real
+    size statistics for join planning. ``folder`` is a fresh run folder under
+    the cluster's shared folder, so the table survives executor loss.
+    """
+    path = os.path.join(folder, name)
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)

@@ -46,18 +46,31 @@ RAW_SCHEMAS: dict[str, T.StructType] = {
 }
 
 
+# Fixed-size lookup tables, joined by broadcast behind a row-count check.
+LOOKUP_TABLES = ("concepts", "unit_directory", "department_category", "unit_overrides")
+
+
 def table_path(tables_dir: str, name: str) -> str:
     return os.path.join(tables_dir, f"{name}.parquet")
 
 
+_CHECKED: set[tuple[str, tuple[str, ...]]] = set()
+
+
 def read_raw(spark: SparkSession, path: str, schema: T.StructType,
              required: tuple[str, ...] | None = None) -> DataFrame:
-    """Read Parquet with a declared schema; fail when a required column is absent."""
-    present = set(spark.read.parquet(path).schema.fieldNames())
+    """Read Parquet with a declared schema; fail when a required column is absent.
+
+    The file schema is checked once per path and column set in a process;
+    the read itself always uses the declared schema.
+    """
     needed = required if required is not None else tuple(schema.fieldNames())
-    missing = [c for c in needed if c not in present]
-    if missing:
-        raise ValueError(f"{path}: missing required column(s) {missing}")
+    if (path, needed) not in _CHECKED:
+        present = set(spark.read.parquet(path).schema.fieldNames())
+        missing = [c for c in needed if c not in present]
+        if missing:
+            raise ValueError(f"{path}: missing required column(s) {missing}")
+        _CHECKED.add((path, needed))
     return spark.read.schema(schema).parquet(path)
 
 
@@ -122,14 +135,30 @@ class Warehouse:
         self.spark = spark
         self.tables_dir = tables_dir
         self._row_counts: dict[str, int] = {}
+        self._raw: dict[str, DataFrame] = {}
 
     def raw(self, name: str) -> DataFrame:
-        return read_table(self.spark, self.tables_dir, name)
+        if name not in self._raw:
+            self._raw[name] = read_table(self.spark, self.tables_dir, name)
+        return self._raw[name]
 
     def row_count(self, name: str) -> int:
-        """Row count of a lookup table, used to bound what gets broadcast."""
+        """Row count of a lookup table, used to bound what gets broadcast.
+
+        The lookups are counted together in one job the first time any of
+        them is asked for.
+        """
         if name not in self._row_counts:
-            self._row_counts[name] = self.raw(name).count()
+            names = [n for n in LOOKUP_TABLES if n not in self._row_counts]
+            if name not in names:
+                names.append(name)
+            parts = [self.raw(n).select(F.lit(n).alias("t")) for n in names]
+            union = parts[0]
+            for p in parts[1:]:
+                union = union.unionByName(p)
+            counts = {r["t"]: r["n"] for r in union.groupBy("t").agg(F.count(F.lit(1)).alias("n")).collect()}
+            for n in names:
+                self._row_counts[n] = int(counts.get(n, 0))
         return self._row_counts[name]
 
     @property
