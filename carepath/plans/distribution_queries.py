@@ -134,3 +134,14 @@ def approx_department_stays(spark: SparkSession, tables_dir: str) -> DataFrame:
     run = StudyRun(spark, tables_dir)
     return (run.located_records.groupBy("category", "sub_category")
             .agg(F.approx_count_distinct("visit_id", rsd=0.01).alias("approx_stays")))
+
+
+def department_distribution_any_admission(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Inpatients with VTE of any entry mode over the departments where it was coded, by origin."""
+    run = StudyRun(spark, tables_dir)
+    return di.department_distribution(department_pairs(run, "VTE", "I", None), "VTE")
+
+
+def internal_medicine_drilldown(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Internal medicine's distribution by sub-category with shares within internal medicine."""
+    return di.specialty_drilldown(_distribution(StudyRun(spark, tables_dir)), "INTERNAL MEDICINE")
