@@ -2,8 +2,10 @@
 
 ``extract_study`` builds the dimension and cohort of one study and writes its
 three datasets (pathway table, profile counts, first-coded counts) under
-``<root>/<study>``. Writing the datasets also cuts the lineage: the figures
-job starts from the stored tables, not from the raw warehouse.
+``<root>/<study>``. The dimension and the per-stay summary are written once
+to the shared folder and the stored pathway table feeds the profile counts,
+so no part of the cohort is computed twice. Writing the datasets also cuts
+the lineage: the figures job starts from the stored tables.
 
 ``generate_outputs`` runs the whole sweep of one study (ten labels × two
 admission modes) as a handful of Spark jobs: each stay is expanded once into
@@ -33,11 +35,13 @@ ADMISSIONS = ("emergency", "any")
 
 def extract_study(spark: SparkSession, tables_dir: str, root: str, study: Study = BROAD) -> DataFrame:
     """Write the study's three datasets under ``root`` and return the stored pathway table."""
-    run = StudyRun(spark, tables_dir, study)
+    run = StudyRun(spark, tables_dir, study, materialize=True)
     store.store_dataset(run.stays, root, study.name, "pathways")
-    store.store_dataset(dq.profile_counts(run), root, study.name, "profile_counts")
-    store.store_dataset(dq.first_coded_counts_of(run), root, study.name, "first_coded_counts")
-    return store.load_dataset(spark, root, study.name, "pathways")
+    run.stays = store.load_dataset(spark, root, study.name, "pathways")
+    profile, first = dq.profile_counts(run), dq.first_coded_counts_of(run)
+    run_concurrently([lambda: store.store_dataset(profile, root, study.name, "profile_counts"),
+                      lambda: store.store_dataset(first, root, study.name, "first_coded_counts")])
+    return run.stays
 
 
 class StoredStudy:
@@ -108,37 +112,54 @@ def first_coded_from_counts(first_coded_counts: DataFrame, mode_entree: str | No
     return fc.groupBy("category", "sub_category").agg(F.sum("stays").cast("bigint").alias("stays"))
 
 
+def run_concurrently(tasks, max_workers: int = 4) -> None:
+    """Run independent writes as concurrent Spark jobs from driver threads.
+
+    Each output of the sweep is small; submitting them together keeps the
+    executors busy instead of running one short job after another. The
+    first failure is raised.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+    with ThreadPoolExecutor(max_workers=max_workers) as pool:
+        for f in [pool.submit(t) for t in tasks]:
+            f.result()
+
+
 def generate_outputs(stored: StoredStudy, out_root: str) -> DataFrame:
     """Write every report, flow graph and distribution of a stored study; return the flow links."""
     study_dir = os.path.join(out_root, stored.study.name)
     labels = stored.study.label_names
+    tasks = []
 
     for name, report in (("report_emergency", rq.report_emergency_of(stored)),
                          ("report_emergency_detailed", rq.report_emergency_detailed_of(stored)),
                          ("report_all_inpatients", rq.report_all_inpatients_of(stored)),
                          ("report_by_destination", rq.report_by_destination_of(stored))):
-        store.export_csv(report, os.path.join(study_dir, "reports", name))
+        tasks.append(lambda r=report, n=name: store.export_csv(r, os.path.join(study_dir, "reports", n)))
 
     paths = sweep_paths(stored.stays, labels)
     links = pw.flow_links(paths, keys=("label", "admission"))
     nodes = pw.flow_nodes(paths, keys=("label", "admission"), label_name="node")
-    links.write.mode("overwrite").partitionBy("label", "admission").parquet(os.path.join(study_dir, "flow_links"))
-    nodes.write.mode("overwrite").partitionBy("label", "admission").parquet(os.path.join(study_dir, "flow_nodes"))
+    for df, name in ((links, "flow_links"), (nodes, "flow_nodes")):
+        tasks.append(lambda d=df, n=name: d.write.mode("overwrite").partitionBy("label", "admission")
+                     .parquet(os.path.join(study_dir, n)))
 
     dist = sweep_distributions(stored.profile_counts, labels)
-    dist.write.mode("overwrite").partitionBy("label", "admission").parquet(
-        os.path.join(study_dir, "distributions", "all"))
+    tasks.append(lambda: dist.write.mode("overwrite").partitionBy("label", "admission").parquet(
+        os.path.join(study_dir, "distributions", "all")))
     for category in ("SURGERY", "INTERNAL MEDICINE"):
         sub = (dist.filter(F.col("category") == category)
                .groupBy("label", "admission", "sub_category", "origin")
                .agg(F.sum("stays").cast("bigint").alias("stays")))
-        sub.write.mode("overwrite").partitionBy("label", "admission").parquet(
-            os.path.join(study_dir, "distributions", category.replace(" ", "_").lower()))
+        folder = os.path.join(study_dir, "distributions", category.replace(" ", "_").lower())
+        tasks.append(lambda d=sub, f=folder: d.write.mode("overwrite").partitionBy("label", "admission").parquet(f))
 
     for admission, mode in (("emergency", "2-URG"), ("any", None)):
-        store.export_csv(first_coded_from_counts(stored.first_coded_counts, mode),
-                         os.path.join(study_dir, "first_coded", "VTE", admission))
+        fc = first_coded_from_counts(stored.first_coded_counts, mode)
+        folder = os.path.join(study_dir, "first_coded", "VTE", admission)
+        tasks.append(lambda d=fc, f=folder: store.export_csv(d, f))
 
+    run_concurrently(tasks)
     return read_links(stored.spark, study_dir)
 
 

@@ -52,7 +52,8 @@ class StudyRun:
         return store.run_folder(self.spark, f"study-{self.study.name}")
 
     def _shared(self, df: DataFrame, name: str) -> DataFrame:
-        """Intermediates used by several branches are written once and read back."""
+        """Intermediates used by several outputs (the dimension and the per-stay summary)
+        are written once and read back when the run materializes."""
         return store.materialize(df, self.work_folder, name) if self.materialize else df
 
     # -- lookups -----------------------------------------------------------
@@ -115,7 +116,7 @@ class StudyRun:
         """Per cohort stay: set, cancer, emergency and first-record flags (one aggregation)."""
         s = self.study
         summary = att.stay_record_summary(self.eligible_located_records, s)
-        return summary.filter(F.col(flag_col(s.index_set)) == 1)
+        return self._shared(summary.filter(F.col(flag_col(s.index_set)) == 1), "cohort_summary")
 
     @cached_property
     def cohort(self) -> DataFrame:
@@ -183,7 +184,7 @@ class StudyRun:
                .join(attrs, "visit_id", "inner")
                .join(self.steps.select("visit_id", "steps", "final_activity"), "visit_id", "left")
                .withColumn("steps", F.coalesce("steps", F.array(F.lit(None).cast("string")))))
-        return self._shared(out.select(*STAY_COLUMNS), "stays")
+        return out.select(*STAY_COLUMNS)
 
     # -- departments -------------------------------------------------------
     @cached_property
