@@ -18,6 +18,7 @@ from __future__ import annotations
 
 from functools import cached_property
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -41,7 +42,7 @@ class StudyRun:
     """Derived tables of ``study`` over the warehouse folder ``tables_dir``."""
 
     def __init__(self, spark: SparkSession, tables_dir: str, study: Study = BROAD,
-                 materialize: bool = False):
+                 materialize: bool = True):
         self.spark = spark
         self.study = study
         self.wh = Warehouse(spark, tables_dir)
@@ -52,9 +53,17 @@ class StudyRun:
         return store.run_folder(self.spark, f"study-{self.study.name}")
 
     def _shared(self, df: DataFrame, name: str) -> DataFrame:
-        """Intermediates used by several outputs (the dimension and the per-stay summary)
-        are written once and read back when the run materializes."""
-        return store.materialize(df, self.work_folder, name) if self.materialize else df
+        """Write an intermediate used by several branches once and read it back.
+
+        The per-stay summary feeds the stay table, the passage semi-join and
+        the department tables; without it the largest table (diagnoses)
+        would be scanned and aggregated once per branch.
+        """
+        if self.materialize == "write":
+            return store.materialize(df, self.work_folder, name)
+        if self.materialize:
+            return df.persist(StorageLevel.MEMORY_AND_DISK)
+        return df
 
     # -- lookups -----------------------------------------------------------
     @cached_property
@@ -63,8 +72,7 @@ class StudyRun:
         lookup = bounded_broadcast(wh.department_lookup, wh.row_count("department_category"))
         overrides = bounded_broadcast(wh.unit_overrides, wh.row_count("unit_overrides"))
         small_directory = wh.row_count("unit_directory") <= MAX_BROADCAST_ROWS
-        dim = un.build_unit_dimension(wh.unit_directory, lookup, overrides, small_directory)
-        return self._shared(dim, "dimension")
+        return un.build_unit_dimension(wh.unit_directory, lookup, overrides, small_directory)
 
     @cached_property
     def dimension_bound(self) -> int:

@@ -68,3 +68,16 @@ def test_empty_label_counts_zero(spark):
     assert (r.n, r.dead, r.men) == (0, 0, 0)
     vs = {x.status: (x.n, x.pct) for x in st.vital_status_breakdown(stats).collect()}
     assert vs == {"Alive": (0, None), "Dead": (0, None)}
+
+
+def test_cell_rounding_matches_python_formatting(spark):
+    from carepath.functions import cells
+    values = [i / 1000 for i in range(0, 20000, 7)] + [0.25, 0.35, 2.675, 1.005, 12.345]
+    df = spark.createDataFrame([(v,) for v in values], "x double")
+    got = df.select("x", cells.count_share(F.lit(1), "x").alias("share"), cells.round2_text("x").alias("r2"),
+                    cells.count_share_compact(F.lit(1), "x").alias("compact")).collect()
+    import numpy as np
+    for r in got:
+        assert r.share == f"1 ({r.x:.1f} %)"
+        assert r.r2 == str(float(np.round(r.x, 2)))
+        assert r.compact == f"1 ({round(r.x, 2)}%)"
