@@ -23,25 +23,24 @@ EMERGENCY = "EMERGENCY"
 
 
 def rank_steps(located_movements: DataFrame) -> DataFrame:
-    """Number each stay's passages 1..n by start (nulls first), ties by passage id."""
+    """Number each stay's passages 1..n by start (nulls first), ties by passage id.
+
+    Each window partition is one stay's deduplicated passages, at most one
+    per unit code.
+    """
     w = Window.partitionBy("visit_id").orderBy(F.col("visit_detail_start_date").asc_nulls_first(),
                                                F.col("visit_detail_id").asc_nulls_last())
     return located_movements.withColumn("step", F.row_number().over(w))
 
 
-def stay_steps(located_movements: DataFrame) -> DataFrame:
-    """Per stay with passages: ``steps`` (categories in step order, nulls kept) and ids."""
-    entry = F.struct(*nulls_first("visit_detail_start_date"), F.col("visit_detail_id").alias("id"),
-                     F.col("category").alias("category"))
-    ordered = F.array_sort(F.collect_list(entry))
-    return (located_movements.groupBy("visit_id")
-            .agg(ordered.alias("_p"))
-            .select("visit_id", F.transform("_p", lambda x: x["category"]).alias("steps"),
-                    F.transform("_p", lambda x: x["id"]).alias("step_ids")))
-
-
 def stay_steps_and_final_activity(located_movements: DataFrame) -> DataFrame:
-    """``stay_steps`` and ``final_activity`` in one aggregation per stay."""
+    """Per stay with passages, in one aggregation: its steps and final activity.
+
+    ``steps`` lists the passages' categories ordered by start (nulls first),
+    then passage id, nulls kept. ``final_activity`` is the activity of the
+    latest passage (a null date ranks after every date), ties by the largest
+    id; a null activity there is returned, not skipped.
+    """
     entry = F.struct(*nulls_first("visit_detail_start_date"), F.col("visit_detail_id").alias("id"),
                      F.col("category").alias("category"))
     last = F.struct(F.col("visit_detail_start_date").isNotNull().alias("n"),
@@ -54,16 +53,6 @@ def stay_steps_and_final_activity(located_movements: DataFrame) -> DataFrame:
                     F.col("_m.a").alias("final_activity")))
 
 
-def final_activity(located_movements: DataFrame) -> DataFrame:
-    """Activity of the latest passage (null dates rank after all dates), ties by largest id."""
-    # Under max, a known date beats a null one, then the later date, then the larger id.
-    key = F.struct(F.col("visit_detail_start_date").isNotNull().alias("n"),
-                   F.col("visit_detail_start_date").alias("t"), F.col("visit_detail_id").alias("i"))
-    return (located_movements.groupBy("visit_id")
-            .agg(F.max(F.struct(key.alias("k"), F.col("activity").alias("a"))).alias("m"))
-            .select("visit_id", F.col("m.a").alias("final_activity")))
-
-
 def final_status(final_activity_col: Column | str = "final_activity",
                  mode_sortie: Column | str = "mode_sortie") -> Column:
     """PSY or SSR final activity wins; else HOME, DEATH or OTHER DISCHARGE by exit mode."""

@@ -8,7 +8,7 @@ statistics of ``carepath.operators.stats``.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -132,7 +132,3 @@ def format_report(stats: DataFrame) -> DataFrame:
              ("Length of stay Median[IQR]", _median_iqr("los"))]
     arr = F.array(*[F.struct(F.lit(i).alias("item"), c.alias("cell")) for i, c in items])
     return stats.select("label", F.explode(arr).alias("_r")).select("label", "_r.item", "_r.cell")
-
-
-def ordered(report: DataFrame, order: Sequence[str]) -> DataFrame:
-    return report.orderBy(*order)

@@ -30,9 +30,6 @@ from carepath.plans.study import StudyRun
 from carepath.sources import store
 from carepath.spec import BROAD, Study
 
-ADMISSIONS = ("emergency", "any")
-
-
 def extract_study(spark: SparkSession, tables_dir: str, root: str, study: Study = BROAD) -> DataFrame:
     """Write the study's three datasets under ``root`` and return the stored pathway table."""
     run = StudyRun(spark, tables_dir, study, materialize=True)
@@ -83,10 +80,6 @@ def sweep_paths(stays: DataFrame, labels, max_step: int = 3) -> DataFrame:
     return keyed.select("label", "admission", "visit_id", path.alias("path"))
 
 
-def sweep_links(stays: DataFrame, labels) -> DataFrame:
-    return pw.flow_links(sweep_paths(stays, labels), keys=("label", "admission"))
-
-
 def sweep_distributions(profile_counts: DataFrame, labels) -> DataFrame:
     """Department distribution of every (label, admission) from the stored profile counts.
 

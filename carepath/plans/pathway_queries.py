@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carepath.functions.codes import has_label, replace_values
+from carepath.functions.codes import replace_values
 from carepath.functions.labels import DESTINATIONS, REPORT_RELABEL
 from carepath.operators import pathways as pw
 from carepath.plans.study import StudyRun
@@ -14,13 +14,10 @@ from carepath.plans.study import StudyRun
 def rank_steps(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each cohort stay's located passages numbered 1..n (one null step when none)."""
     run = StudyRun(spark, tables_dir)
-    steps = run.steps.select("visit_id", F.arrays_zip("step_ids", "steps").alias("z"))
-    empty = F.array(F.struct(F.lit(None).cast("bigint").alias("step_ids"),
-                             F.lit(None).cast("string").alias("steps")))
-    out = (run.cohort.select("visit_id").join(steps, "visit_id", "left")
-           .select("visit_id", F.posexplode(F.coalesce("z", empty)).alias("pos", "e")))
-    return out.select("visit_id", (F.col("pos") + 1).cast("int").alias("step"),
-                      F.col("e.step_ids").alias("visit_detail_id"), F.col("e.steps").alias("category"))
+    ranked = pw.rank_steps(run.located_movements).select("visit_id", "step", "visit_detail_id", "category")
+    return (run.cohort.select("visit_id").join(ranked, "visit_id", "left")
+            .select("visit_id", F.coalesce("step", F.lit(1)).cast("int").alias("step"), "visit_detail_id",
+                    "category"))
 
 
 def final_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -142,7 +139,3 @@ def stay_sequence_export(spark: SparkSession, tables_dir: str) -> DataFrame:
     width = stays.agg(F.max(F.size("steps"))).first()[0] or 1
     return stays.select("visit_id", *[F.get("steps", k).alias(str(k + 1)) for k in range(width)],
                         "final_activity")
-
-
-def has_vte(col: str) -> F.Column:
-    return has_label(col, "VTE")
