@@ -25,6 +25,7 @@ def _write(spark, folder, name, rows):
 
 @pytest.fixture(scope="module")
 def mini(spark, tmp_path_factory):
+    # A made-up warehouse for the test: invented units, patients, stays and codes.
     folder = str(tmp_path_factory.mktemp("mini-warehouse"))
     d = dt.date(2000, 1, 1)
     _write(spark, folder, "unit_directory", [

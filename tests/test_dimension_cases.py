@@ -17,6 +17,7 @@ def test_pad_unit_codes(spark):
 
 
 def test_overrides_and_rehabilitation(spark):
+    # Made-up directory, lookup and override rows for the test.
     d = dt.date(2000, 1, 1)
     directory = spark.createDataFrame([
         ("010001", "020001", d, None, d, None, "CHIRURGIE ORL", "MCO"),

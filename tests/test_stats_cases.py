@@ -12,6 +12,7 @@ SCHEMA = ("visit_id bigint, labels array<string>, vital_status string, mode_sort
 
 
 def _stays(spark, rows):
+    """Made-up stays for the test."""
     return spark.createDataFrame(rows, SCHEMA)
 
 
