@@ -12,6 +12,11 @@ full current flags of the stays that changed in that batch. A replayed batch
 the same rows, so nothing is applied twice; an empty batch writes nothing.
 Reading the table keeps, per stay, the row of its latest batch: that row is
 the upserted value.
+
+The aggregation state holds one small row per stay that has any retained
+record (a VTE record may still arrive for it), so on large warehouses the
+RocksDB state store provider (``spark.sql.streaming.stateStore.providerClass``)
+keeps it off the JVM heap; records are never dropped as late.
 """
 
 from __future__ import annotations
