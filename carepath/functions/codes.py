@@ -60,14 +60,6 @@ def labels_from_flags(names: Sequence[str], flag: Mapping[str, Column] | None =
     return F.array_compact(F.array(*[F.when(f(n) == 1, F.lit(n)) for n in names]))
 
 
-def flags_from_labels(labels: Column | str, names: Sequence[str],
-                      scope: str | None = None) -> list[Column]:
-    """Inverse of ``labels_from_flags``: one 0/1 column per name."""
-    labels = _c(labels)
-    return [F.coalesce(F.array_contains(labels, n), F.lit(False)).cast("int")
-            .alias(flag_col(n, scope)) for n in names]
-
-
 def has_label(labels: Column | str, name: str) -> Column:
     """True when the label list holds ``name`` (false for a null list)."""
     return F.coalesce(F.array_contains(_c(labels), name), F.lit(False))

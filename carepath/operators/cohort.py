@@ -114,14 +114,3 @@ def visit_demographics(visits: DataFrame, patients: DataFrame) -> DataFrame:
 def attach_visit_context(records: DataFrame, eligible: DataFrame) -> DataFrame:
     """Records of eligible stays only, with the stay's attributes."""
     return records.join(eligible, "visit_id", "inner")
-
-
-def build_cohort(flagged: DataFrame, eligible: DataFrame, study: Study) -> DataFrame:
-    """Eligible stays having a retained index-set record: one row per stay with flags.
-
-    The eligible stays are semi-joined first, so only their records reach the
-    per-stay aggregation.
-    """
-    kept = flagged.join(eligible.select("visit_id"), "visit_id", "left_semi")
-    return (cohort_stay_flags(kept, study)
-            .join(eligible.select("visit_id", "patient_id"), "visit_id", "inner"))
