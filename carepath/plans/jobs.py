@@ -2,10 +2,10 @@
 
 ``extract_study`` builds the dimension and cohort of one study and writes its
 three datasets (pathway table, profile counts, first-coded counts) under
-``<root>/<study>``. The dimension and the per-stay summary are written once
-to the shared folder and the stored pathway table feeds the profile counts,
-so no part of the cohort is computed twice. Writing the datasets also cuts
-the lineage: the figures job starts from the stored tables.
+``<root>/<study>``. The per-stay summary is computed once and shared, and the
+stored pathway table feeds the profile counts, so no part of the cohort is
+computed twice. Writing the datasets also cuts the lineage: the figures job
+starts from the stored tables.
 
 ``generate_outputs`` runs the whole sweep of one study (ten labels × two
 admission modes) as a handful of Spark jobs: each stay is expanded once into

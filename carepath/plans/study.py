@@ -39,7 +39,14 @@ STAY_COLUMNS = ("visit_id", "patient_id", "labels_any", "labels_emergency", "lab
 
 
 class StudyRun:
-    """Derived tables of ``study`` over the warehouse folder ``tables_dir``."""
+    """Derived tables of ``study`` over the warehouse folder ``tables_dir``.
+
+    ``materialize`` decides how the per-stay summary, which several branches
+    read, is shared: ``True`` persists it (memory and disk, recomputed from
+    its lineage if an executor is lost), ``"write"`` writes it as Parquet to
+    a fresh folder under the cluster's shared folder and reads it back (cuts
+    the lineage), ``False`` leaves it to Spark's exchange reuse.
+    """
 
     def __init__(self, spark: SparkSession, tables_dir: str, study: Study = BROAD,
                  materialize: bool = True):
