@@ -30,3 +30,17 @@ def test_diagnosis_filter_reaches_the_scan(spark):
 def test_scan_reads_only_needed_columns(spark):
     plan = _plan(query("filter_visit_type")(spark, data_dir("sf0.001")))
     assert "ReadSchema: struct<encounter_num:bigint,type_visite:string>" in plan
+
+
+def test_passages_shuffle_once_by_stay(spark):
+    from carepath.plans.study import StudyRun
+    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = _plan(StudyRun(spark, data_dir("sf0.001"), materialize=False).steps)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
+    shuffles = [line for line in plan.split("\n") if "Exchange hashpartitioning" in line]
+    # the per-unit dedup and the per-stay steps reuse the stay partitioning of the semi-join
+    assert not [s for s in shuffles if "cd_ufr" in s and ("visit_id" in s or "encounter_num" in s)]
+    assert sum("hashpartitioning(encounter_num" in s for s in shuffles) == 1
