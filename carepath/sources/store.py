@@ -10,6 +10,7 @@ ordinary columns and write nulls as empty fields.
 from __future__ import annotations
 
 import os
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -60,22 +61,26 @@ def read_exported_csv(spark: SparkSession, path: str) -> DataFrame:
 def shared_folder(spark: SparkSession) -> str:
     """The cluster's shared folder (``spark.checkpoint.dir``) for outputs and checkpoints.
 
-    Read from the session; only when it is unset (a local session, as in
-    tests) is a fresh folder made and set as the checkpoint folder.
+    Read from the session. Only a local session may leave it unset: a fresh
+    local folder then becomes the checkpoint folder. On a cluster a local
+    folder would scatter the files over the machines, so that is an error.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
         return current
     configured = sc.getConf().get("spark.checkpoint.dir", None)
-    if configured:
-        sc.setCheckpointDir(configured)
-        return sc.getCheckpointDir()
-    import tempfile
-    sc.setCheckpointDir(tempfile.mkdtemp(prefix="carepath-"))
+    if not configured and not is_local_master(sc.master):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that the driver and all executors share")
+    sc.setCheckpointDir(configured or tempfile.mkdtemp(prefix="carepath-"))
     return sc.getCheckpointDir()
 
 
+def is_local_master(master: str) -> bool:
+    """True when driver and executors are one process on one machine."""
+    return master == "local" or master.startswith("local[")
+
+
 def run_folder(spark: SparkSession, purpose: str) -> str:
     """A fresh folder under the shared folder for one job run."""
     return os.path.join(shared_folder(spark), "carepath-runs", f"{purpose}-{uuid.uuid4().hex[:12]}")
