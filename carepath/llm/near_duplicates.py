@@ -27,12 +27,13 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carepath.llm import shingles
 from carepath.llm.components import components
 from carepath.llm.tokens import slices
+from carepath.operators.joins import bounded_broadcast
 from carepath.sources.store import materialize
 
 SIMILARITY = 75
@@ -94,7 +95,6 @@ def join_rings(members: DataFrame) -> DataFrame:
     ``members`` has ``pivot``, ``id``, ``distance``, ``component`` and ``set``.
     """
     ring = F.floor(F.col("distance") / RADIUS).cast("int")
-    region = Window.partitionBy("pivot")
     size = members.groupBy("pivot", "component").agg(F.count("*").alias("rows"))
     main = size.groupBy("pivot").agg(F.max_by("component", F.struct("rows", "component")).alias("main"),
                                      F.sum("rows").alias("members"), F.max("rows").alias("most"))
@@ -106,7 +106,9 @@ def join_rings(members: DataFrame) -> DataFrame:
     own = lambda n: F.pmod(F.xxhash64("id"), n).cast("int")
     # The tolerance keeps rounding from hiding a partner that lies exactly at the link distance.
     reach = lambda sign: F.floor((F.col("distance") + sign * (RADIUS + 1e-9)) / RADIUS).cast("int")
-    hosts = (dealt.withColumn("ring", F.explode(F.sequence(reach(-1), reach(1)))).withColumn("a", own(F.col("across")))
+    asked = dealt.filter("lone").select("pivot", ring.alias("ring")).distinct()
+    hosts = (dealt.withColumn("ring", F.explode(F.sequence(reach(-1), reach(1))))
+             .join(asked, ["pivot", "ring"], "left_semi").withColumn("a", own(F.col("across")))
              .withColumn("b", F.explode(every(F.col("down")))).withColumn("probe", F.lit(False)))
     probes = (dealt.filter("lone").withColumn("ring", ring).withColumn("b", own(F.col("down")))
               .withColumn("a", F.explode(every(F.col("across")))).withColumn("probe", F.lit(True)))
@@ -144,12 +146,14 @@ def near_duplicates(docs: DataFrame, folder: str) -> DataFrame:
     """
     sketched = materialize(sketches(docs), folder, "sketches")
     prints = ["n_shingles", "f1", "f2"]
-    ids = sketched.filter("n_shingles > 0 AND doc_id IS NOT NULL").groupBy(prints).agg(F.min("doc_id").alias("id"))
-    members = materialize(sketched.drop("bands").join(ids, prints, "left"), folder, "members")
-    classes = sketched.join(members.filter("doc_id = id").select("doc_id", "id", *prints).distinct(), ["doc_id", *prints])
-    pairs = materialize(regions(classes.dropDuplicates(["id"])), folder, "regions")
-    wanted = pairs.select(F.explode(F.array("pivot", "id")).alias("doc_id")).distinct()
-    sets = materialize(sets_of(docs.join(wanted, "doc_id", "left_semi")).dropDuplicates(["id"]), folder, "sets")
+    classes = (sketched.filter("n_shingles > 0 AND doc_id IS NOT NULL").groupBy(prints)
+               .agg(F.min_by(F.struct(F.col("doc_id").alias("id"), "bands"), "doc_id").alias("first")).select(*prints, "first.*"))
+    classes = materialize(classes, folder, "classes")
+    members = sketched.drop("bands").join(classes.drop("bands"), prints, "left")
+    pairs = materialize(regions(classes), folder, "regions")
+    wanted = materialize(pairs.select(F.explode(F.array("pivot", "id")).alias("doc_id")).distinct(), folder, "compared")
+    chosen = docs.join(bounded_broadcast(wanted, wanted.count()), "doc_id", "left_semi")
+    sets = materialize(sets_of(chosen).dropDuplicates(["id"]), folder, "sets")
 
     pivot_sets = sets.select(F.col("id").alias("pivot"), F.col("set").alias("pivot_set"))
     measured = (pairs.join(sets, "id").join(pivot_sets, "pivot")
