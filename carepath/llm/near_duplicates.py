@@ -89,10 +89,11 @@ def regions(classes: DataFrame) -> DataFrame:
     return met.join(pivots, "band").filter("id > pivot").select("pivot", "id").distinct()
 
 
-def join_rings(members: DataFrame) -> DataFrame:
+def join_rings(members: DataFrame, sets: DataFrame, folder: str) -> DataFrame:
     """Links found inside regions that hold several components.
 
-    ``members`` has ``pivot``, ``id``, ``distance``, ``component`` and ``set``.
+    ``members`` has ``pivot``, ``id``, ``distance`` and ``component``, ``sets``
+    the shingle ``set`` of each ``id``.
     """
     ring = F.floor(F.col("distance") / RADIUS).cast("int")
     size = members.groupBy("pivot", "component").agg(F.count("*").alias("rows"))
@@ -102,6 +103,7 @@ def join_rings(members: DataFrame) -> DataFrame:
     dealt = (members.join(main, "pivot")
              .withColumns({"lone": F.col("component") != F.col("main"), "across": parts(F.col("members")),
                            "down": parts(F.col("members") - F.col("most"))}))
+    dealt = materialize(dealt, folder, "dealt")  # read three times below
     every = lambda n: F.sequence(F.lit(0), n - 1)
     own = lambda n: F.pmod(F.xxhash64("id"), n).cast("int")
     # The tolerance keeps rounding from hiding a partner that lies exactly at the link distance.
@@ -133,8 +135,8 @@ def join_rings(members: DataFrame) -> DataFrame:
         u, v = zip(*links) if links else ((), ())
         return pa.table({"u": pa.array(u, pa.int64()), "v": pa.array(v, pa.int64())})
 
-    columns = ["pivot", "ring", "a", "b", "probe", "id", "distance", "component", "set"]
-    return (hosts.select(columns).unionByName(probes.select(columns))
+    columns = ["pivot", "ring", "a", "b", "probe", "id", "distance", "component"]
+    return (hosts.select(columns).unionByName(probes.select(columns)).join(sets, "id")
             .groupBy("pivot", "ring", "a", "b").applyInArrow(join, "u long, v long"))
 
 
@@ -167,7 +169,7 @@ def near_duplicates(docs: DataFrame, folder: str) -> DataFrame:
     placed = (measured.select("pivot", "id", distance.alias("distance")).join(first.withColumnRenamed("u", "id"), "id", "left")
               .withColumn("component", F.coalesce("component", "id")))
     open_ = placed.groupBy("pivot").agg(F.min("component").alias("a"), F.max("component").alias("b")).filter("a < b").select("pivot")
-    more = materialize(join_rings(placed.join(open_, "pivot").join(sets, "id")), folder, "ring-links")
+    more = materialize(join_rings(materialize(placed.join(open_, "pivot"), folder, "open"), sets, folder), folder, "ring-links")
     final = components(first.select("u", F.col("component").alias("v")).unionByName(more), folder, "final")
     return (members.join(final, members["id"] == final["u"], "left")
             .select("doc_id", "n_shingles", F.coalesce("component", "id", "doc_id").alias("component_id")))

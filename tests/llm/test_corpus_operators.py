@@ -76,7 +76,8 @@ def test_rings_find_links_that_miss_the_pivot(spark):
     """Two members link with each other but not with their region's pivot."""
     rows = [(1, 2, 0.4, 2, [1, 2, 3, 4, 5, 6, 7, 8]), (1, 3, 0.5, 3, [1, 2, 3, 4, 5, 6, 7, 9]), (1, 4, 0.5, 4, [20, 21])]
     members = spark.createDataFrame(rows, "pivot long, id long, distance double, component long, set array<long>")
-    assert {tuple(sorted(r)) for r in near_duplicates.join_rings(members).collect()} == {(2, 3)}
+    found = near_duplicates.join_rings(members.drop("set"), members.select("id", "set"), run_folder(spark, "test"))
+    assert {tuple(sorted(r)) for r in found.collect()} == {(2, 3)}
 
 
 def test_token_counts_equal_the_tokenizer(docs, no_docs):
