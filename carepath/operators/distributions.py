@@ -104,10 +104,10 @@ def specialty_drilldown(dist: DataFrame, category: str = "SURGERY") -> DataFrame
 
 def department_totals(dist: DataFrame) -> DataFrame:
     """Roll up to category level, plus one grand-total row (level 'total', null category)."""
-    rolled = dist.rollup("category").agg(F.sum("stays").cast("bigint").alias("stays"),
-                                         F.grouping("category").alias("_g"))
-    return rolled.select(F.when(F.col("_g") == 1, F.lit("total")).otherwise(F.lit("category"))
-                         .alias("level"), "category", "stays")
+    stays = F.sum("stays").cast("bigint").alias("stays")
+    by_category = dist.groupBy("category").agg(stays).select(F.lit("category").alias("level"), "category", "stays")
+    total = dist.agg(F.coalesce(stays, F.lit(0)).alias("stays"))  # one row, also for an empty distribution
+    return by_category.unionByName(total.select(F.lit("total").alias("level"), F.lit(None).cast("string").alias("category"), "stays"))
 
 
 def order_by_volume(counts: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -157,7 +157,9 @@ def generate_outputs(stored: StoredStudy, out_root: str) -> DataFrame:
 
 
 def read_links(spark: SparkSession, study_dir: str) -> DataFrame:
-    links = spark.read.parquet(os.path.join(study_dir, "flow_links"))
+    # Declared, since a study without stays writes no file to infer it from.
+    schema = "step int, source string, target string, stays bigint, label string, admission string"
+    links = spark.read.schema(schema).parquet(os.path.join(study_dir, "flow_links"))
     return links.select("label", "admission", F.col("step").cast("int").alias("step"), "source", "target",
                         F.col("stays").cast("bigint").alias("stays"))
 

@@ -18,7 +18,6 @@ from __future__ import annotations
 
 from functools import cached_property
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -41,15 +40,14 @@ STAY_COLUMNS = ("visit_id", "patient_id", "labels_any", "labels_emergency", "lab
 class StudyRun:
     """Derived tables of ``study`` over the warehouse folder ``tables_dir``.
 
-    ``materialize`` decides how the per-stay summary, which several branches
-    read, is shared: ``True`` persists it (memory and disk, recomputed from
-    its lineage if an executor is lost), ``"write"`` writes it as Parquet to
-    a fresh folder under the cluster's shared folder and reads it back (cuts
-    the lineage), ``False`` leaves it to Spark's exchange reuse.
+    With ``materialize`` the per-stay summary, which several branches read, is
+    written as Parquet to a fresh folder under the cluster's shared folder and
+    read back. Jobs that own their actions do so; lazy queries leave it to
+    Spark's exchange reuse, so that each of them reads the tables as they are.
     """
 
     def __init__(self, spark: SparkSession, tables_dir: str, study: Study = BROAD,
-                 materialize: bool = True):
+                 materialize: bool = False):
         self.spark = spark
         self.study = study
         self.wh = Warehouse(spark, tables_dir)
@@ -60,17 +58,13 @@ class StudyRun:
         return store.run_folder(self.spark, f"study-{self.study.name}")
 
     def _shared(self, df: DataFrame, name: str) -> DataFrame:
-        """Write an intermediate used by several branches once and read it back.
+        """Write an intermediate used by several branches once and read it back, if asked to.
 
         The per-stay summary feeds the stay table, the passage semi-join and
         the department tables; without it the largest table (diagnoses)
         would be scanned and aggregated once per branch.
         """
-        if self.materialize == "write":
-            return store.materialize(df, self.work_folder, name)
-        if self.materialize:
-            return df.persist(StorageLevel.MEMORY_AND_DISK)
-        return df
+        return store.materialize(df, self.work_folder, name) if self.materialize else df
 
     # -- lookups -----------------------------------------------------------
     @cached_property

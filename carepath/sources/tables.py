@@ -54,23 +54,18 @@ def table_path(tables_dir: str, name: str) -> str:
     return os.path.join(tables_dir, f"{name}.parquet")
 
 
-_CHECKED: set[tuple[str, tuple[str, ...]]] = set()
-
-
 def read_raw(spark: SparkSession, path: str, schema: T.StructType,
              required: tuple[str, ...] | None = None) -> DataFrame:
     """Read Parquet with a declared schema; fail when a required column is absent.
 
-    The file schema is checked once per path and column set in a process;
-    the read itself always uses the declared schema.
+    The files' own schema is checked on every call, since they may have been
+    replaced; the read itself always uses the declared schema.
     """
     needed = required if required is not None else tuple(schema.fieldNames())
-    if (path, needed) not in _CHECKED:
-        present = set(spark.read.parquet(path).schema.fieldNames())
-        missing = [c for c in needed if c not in present]
-        if missing:
-            raise ValueError(f"{path}: missing required column(s) {missing}")
-        _CHECKED.add((path, needed))
+    present = set(spark.read.parquet(path).schema.fieldNames())
+    missing = [c for c in needed if c not in present]
+    if missing:
+        raise ValueError(f"{path}: missing required column(s) {missing}")
     return spark.read.schema(schema).parquet(path)
 
 
