@@ -13,9 +13,12 @@ Texts with equal sets form a class, and only classes are compared.
 3. Where a region still holds several components, its members are dealt into
    rings by their distance from the pivot. By the triangle inequality only
    members whose distances differ by at most the link distance can link, so
-   each is replicated to the rings that this window reaches, and rings are
-   joined exactly. Members of the region's main component are not compared
-   with each other. Large rings are joined in blocks of ``BLOCK`` members.
+   each is replicated to the rings that this window reaches. Members of the
+   region's main component are not compared with each other. Large rings are
+   joined in blocks of ``BLOCK`` members.
+4. Rings are joined twice: first on short marks of the sets, which tell the
+   members that may have a partner, then exactly on the sets of those alone.
+   Marks miss a link at the link distance with a chance of 2 in a billion.
 
 Texts without words, and null texts, link with nothing. Rows without an id take
 no part. Repeated ids are one document. An empty table gives an empty result.
@@ -39,6 +42,8 @@ from carepath.sources.store import materialize
 SIMILARITY = 75
 BANDS, ROWS = 40, 3
 BLOCK = 4096
+# One byte of the least element under each of MARKS orders; a link at SIMILARITY agrees in 192 of them on average.
+MARKS, LIKELY = 256, 149
 RADIUS = 1 - SIMILARITY / 100
 
 
@@ -73,12 +78,19 @@ def sketches(docs: DataFrame) -> DataFrame:
 
 
 def sets_of(docs: DataFrame) -> DataFrame:
-    """``id`` and shingle ``set`` of each text."""
+    """The shingle ``set`` of each text and its ``marks``, with the columns ``id``, ``leads`` and ``again`` of ``docs``."""
+    orders = shingles.odd_numbers(MARKS, 9)
+
     def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in slices(batches, 1 << 21):
-            yield pa.RecordBatch.from_arrays([b.column("id"), shingles.id_lists(shingles.text_sets(b.column("text")))], ["id", "set"])
+            sets = shingles.text_sets(b.column("text"))
+            full = [s for s in sets if len(s)]
+            least = iter(shingles.mixed(shingles.least_hashes(full, orders)).astype(np.uint8) if full else ())
+            marks = [next(least).tobytes() if len(s) else None for s in sets]
+            yield pa.RecordBatch.from_arrays([*map(b.column, ("id", "leads", "again")), shingles.id_lists(sets), pa.array(marks, pa.binary())],
+                                             ["id", "leads", "again", "set", "marks"])
 
-    return docs.select(F.col("doc_id").cast("long").alias("id"), "text").mapInArrow(collect, "id long, set array<long>")
+    return docs.select("id", "leads", "again", "text").mapInArrow(collect, "id long, leads boolean, again boolean, set array<long>, marks binary")
 
 
 def regions(classes: DataFrame) -> DataFrame:
@@ -89,11 +101,10 @@ def regions(classes: DataFrame) -> DataFrame:
     return met.join(pivots, "band").filter("id > pivot").select("pivot", "id").distinct()
 
 
-def join_rings(members: DataFrame, sets: DataFrame, folder: str) -> DataFrame:
-    """Links found inside regions that hold several components.
+def ring_groups(members: DataFrame, folder: str) -> DataFrame:
+    """Deal the members of regions into groups (``pivot``, ``ring``, ``a``, ``b``) in which each ``probe`` meets the rest.
 
-    ``members`` has ``pivot``, ``id``, ``distance`` and ``component``, ``sets``
-    the shingle ``set`` of each ``id``.
+    ``members`` has ``pivot``, ``id``, ``distance`` and ``component``.
     """
     ring = F.floor(F.col("distance") / RADIUS).cast("int")
     size = members.groupBy("pivot", "component").agg(F.count("*").alias("rows"))
@@ -114,7 +125,29 @@ def join_rings(members: DataFrame, sets: DataFrame, folder: str) -> DataFrame:
              .withColumn("b", F.explode(every(F.col("down")))).withColumn("probe", F.lit(False)))
     probes = (dealt.filter("lone").withColumn("ring", ring).withColumn("b", own(F.col("down")))
               .withColumn("a", F.explode(every(F.col("across")))).withColumn("probe", F.lit(True)))
+    columns = ["pivot", "ring", "a", "b", "probe", "id", "distance", "component"]
+    return hosts.select(columns).unionByName(probes.select(columns))
+
 
+def likely_members(groups: DataFrame, marks: DataFrame) -> DataFrame:
+    """``pivot`` and ``id`` of the members whose ``marks`` largely agree with those of another component's member."""
+    def compare(group: pa.Table) -> pa.Table:
+        ids, comps, probe = (group.column(c).to_numpy() for c in ("id", "component", "probe"))
+        each = np.frombuffer(b"".join(group.column("marks").to_pylist()), np.uint8).reshape(-1, MARKS)
+        host, found = np.flatnonzero(~probe), np.zeros(len(ids), bool)
+        by_order, host_comps = np.ascontiguousarray(each[host].T), comps[host]
+        for i in np.flatnonzero(probe):
+            near = ((by_order == each[i][:, None]).sum(axis=0, dtype=np.uint16) >= LIKELY) & (host_comps != comps[i])
+            found[host[near]] = True
+            found[i] |= near.any()
+        return group.select(["pivot", "id"]).filter(pa.array(found))
+
+    return (groups.drop("distance").join(marks, "id").groupBy("pivot", "ring", "a", "b")
+            .applyInArrow(compare, "pivot long, id long").distinct())
+
+
+def join_rings(groups: DataFrame, sets: DataFrame) -> DataFrame:
+    """Links between members of different components; ``sets`` has the shingle ``set`` of each ``id``."""
     def join(group: pa.Table) -> pa.Table:
         group = group.combine_chunks()
         ids, comps, probe, away = (group.column(c).to_numpy() for c in ("id", "component", "probe", "distance"))
@@ -135,9 +168,7 @@ def join_rings(members: DataFrame, sets: DataFrame, folder: str) -> DataFrame:
         u, v = zip(*links) if links else ((), ())
         return pa.table({"u": pa.array(u, pa.int64()), "v": pa.array(v, pa.int64())})
 
-    columns = ["pivot", "ring", "a", "b", "probe", "id", "distance", "component"]
-    return (hosts.select(columns).unionByName(probes.select(columns)).join(sets, "id")
-            .groupBy("pivot", "ring", "a", "b").applyInArrow(join, "u long, v long"))
+    return groups.join(sets, "id").groupBy("pivot", "ring", "a", "b").applyInArrow(join, "u long, v long")
 
 
 def near_duplicates(docs: DataFrame, folder: str) -> DataFrame:
@@ -153,12 +184,19 @@ def near_duplicates(docs: DataFrame, folder: str) -> DataFrame:
     classes = materialize(classes, folder, "classes")
     members = sketched.drop("bands").join(classes.drop("bands"), prints, "left")
     pairs = materialize(regions(classes), folder, "regions")
-    wanted = materialize(pairs.select(F.explode(F.array("pivot", "id")).alias("doc_id")).distinct(), folder, "compared")
-    chosen = docs.join(bounded_broadcast(wanted, wanted.count()), "doc_id", "left_semi")
-    sets = materialize(sets_of(chosen).dropDuplicates(["id"]), folder, "sets")
-
-    pivot_sets = sets.select(F.col("id").alias("pivot"), F.col("set").alias("pivot_set"))
-    measured = (pairs.join(sets, "id").join(pivot_sets, "pivot")
+    # Sets are read by pivot and by member; only an id that several rows share must be made one first.
+    again = sketched.groupBy("doc_id").count().select("doc_id", (F.col("count") > 1).alias("again"))
+    wanted = (pairs.select(F.explode(F.array(F.struct(F.col("pivot").alias("id"), F.lit(True).alias("leads")),
+                                             F.struct("id", F.lit(False).alias("leads")))).alias("end")).select("end.*")
+              .groupBy("id").agg(F.max("leads").alias("leads")).join(again.withColumnRenamed("doc_id", "id"), "id"))
+    wanted = materialize(wanted, folder, "compared")
+    chosen = docs.select(F.col("doc_id").cast("long").alias("id"), "text").join(bounded_broadcast(wanted, wanted.count()), "id")
+    sets = materialize(sets_of(chosen), folder, "sets")
+    shared_ids = sets.filter("again").groupBy("id").agg(F.min(F.struct("leads", "again", "set", "marks")).alias("one")).select("id", "one.*")
+    sets = sets.filter("NOT again").unionByName(shared_ids)
+
+    pivot_sets = sets.filter("leads").select(F.col("id").alias("pivot"), F.col("set").alias("pivot_set"))
+    measured = (pairs.join(sets.select("id", "set"), "id").join(pivot_sets, "pivot")
                 .select("pivot", "id", F.size("set").alias("n"), F.size("pivot_set").alias("n_pivot"),
                         F.size(F.array_intersect("set", "pivot_set")).alias("shared")))
     measured = materialize(measured, folder, "distances")
@@ -169,7 +207,10 @@ def near_duplicates(docs: DataFrame, folder: str) -> DataFrame:
     placed = (measured.select("pivot", "id", distance.alias("distance")).join(first.withColumnRenamed("u", "id"), "id", "left")
               .withColumn("component", F.coalesce("component", "id")))
     open_ = placed.groupBy("pivot").agg(F.min("component").alias("a"), F.max("component").alias("b")).filter("a < b").select("pivot")
-    more = materialize(join_rings(materialize(placed.join(open_, "pivot"), folder, "open"), sets, folder), folder, "ring-links")
+    met = materialize(placed.join(open_, "pivot"), folder, "open")
+    likely = likely_members(ring_groups(met, f"{folder}/marked"), sets.select("id", "marks"))
+    close = materialize(met.join(likely, ["pivot", "id"], "left_semi"), folder, "likely")
+    more = materialize(join_rings(ring_groups(close, f"{folder}/exact"), sets.select("id", "set")), folder, "ring-links")
     final = components(first.select("u", F.col("component").alias("v")).unionByName(more), folder, "final")
     return (members.join(final, members["id"] == final["u"], "left")
             .select("doc_id", "n_shingles", F.coalesce("component", "id", "doc_id").alias("component_id")))

@@ -76,8 +76,21 @@ def test_rings_find_links_that_miss_the_pivot(spark):
     """Two members link with each other but not with their region's pivot."""
     rows = [(1, 2, 0.4, 2, [1, 2, 3, 4, 5, 6, 7, 8]), (1, 3, 0.5, 3, [1, 2, 3, 4, 5, 6, 7, 9]), (1, 4, 0.5, 4, [20, 21])]
     members = spark.createDataFrame(rows, "pivot long, id long, distance double, component long, set array<long>")
-    found = near_duplicates.join_rings(members.drop("set"), members.select("id", "set"), run_folder(spark, "test"))
+    groups = near_duplicates.ring_groups(members.drop("set"), run_folder(spark, "test"))
+    found = near_duplicates.join_rings(groups, members.select("id", "set"))
     assert {tuple(sorted(r)) for r in found.collect()} == {(2, 3)}
+    least = shingles.least_hashes([np.array(r[4], np.uint64) for r in rows], shingles.odd_numbers(near_duplicates.MARKS, 9))
+    marks = [(r[1], bytearray(m.tobytes())) for r, m in zip(rows, shingles.mixed(least).astype(np.uint8))]
+    likely = near_duplicates.likely_members(groups, spark.createDataFrame(marks, "id long, marks binary"))
+    assert {tuple(r) for r in likely.collect()} == {(1, 2), (1, 3)}
+
+
+def test_repeated_ids_are_one_document(spark):
+    """Rows that share an id, with equal or different texts, are linked under that id."""
+    text = " ".join(map(str, range(100)))
+    rows = [(1, text), (1, text), (1, text + " more"), (2, text + " end"), (3, "other words"), (None, text)]
+    found = near_duplicates.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), run_folder(spark, "test"))
+    assert {(r.doc_id, r.component_id) for r in found.collect() if r.doc_id} == {(1, 1), (2, 1), (3, 3)}
 
 
 def test_token_counts_equal_the_tokenizer(docs, no_docs):
