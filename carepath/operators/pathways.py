@@ -23,13 +23,14 @@ EMERGENCY = "EMERGENCY"
 
 
 def rank_steps(located_movements: DataFrame) -> DataFrame:
-    """Number each stay's passages 1..n by start (nulls first), ties by passage id.
+    """Number each stay's passages 1..n by start (nulls first), ties by passage id, then category.
 
     Each window partition is one stay's deduplicated passages, at most one
     per unit code.
     """
     w = Window.partitionBy("visit_id").orderBy(F.col("visit_detail_start_date").asc_nulls_first(),
-                                               F.col("visit_detail_id").asc_nulls_last())
+                                               F.col("visit_detail_id").asc_nulls_first(),
+                                               F.col("category").asc_nulls_first())
     return located_movements.withColumn("step", F.row_number().over(w))
 
 

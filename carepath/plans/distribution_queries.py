@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from carepath.functions.codes import has_label
+from carepath.functions.codes import has_label, replace_values
 from carepath.functions.labels import FIRST_CODED_RELABEL
 from carepath.operators import distributions as di
 from carepath.plans.study import StudyRun
@@ -105,6 +107,22 @@ def first_coded_distribution_any_admission(spark: SparkSession, tables_dir: str)
     return di.first_coded_distribution(first_coded_population(run, "I", None), FIRST_CODED_RELABEL)
 
 
+def first_coded_tables(run: StudyRun, drilldowns: Sequence[str]) -> DataFrame:
+    """First-coded inpatient stays by admission mode: a general table and one for each drilled-down category.
+
+    Pediatric departments are left out. ``share`` is the stays' share of their table.
+    """
+    rows = di.exclude_departments(first_coded_population(run, "I", None), remove_unknown=False, remove_emergency=False,
+                                  remove_pediatrics=True)
+    rows = rows.withColumn("category", replace_values("category", FIRST_CODED_RELABEL))
+    counts = rows.groupBy("mode_entree", "category", "sub_category").agg(F.count("*").alias("n"))
+    admissions = F.array_compact(F.array(F.lit("any"), F.when(F.col("mode_entree") == "2-URG", F.lit("emergency"))))
+    tables = F.array_compact(F.array(F.lit("general"), F.when(F.col("category").isin(*drilldowns), F.col("category"))))
+    stays = (counts.withColumn("admission", F.explode(admissions)).withColumn("table_name", F.explode(tables))
+             .groupBy("admission", "table_name", "category", "sub_category").agg(F.sum("n").alias("stays")))
+    return stays.withColumn("share", F.col("stays") / F.sum("stays").over(Window.partitionBy("admission", "table_name")))
+
+
 def specialty_drilldown(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Surgery's distribution by sub-category with shares within surgery."""
     return di.specialty_drilldown(_distribution(StudyRun(spark, tables_dir)), "SURGERY")

@@ -16,6 +16,7 @@ by those keys and written partitioned by them.
 from __future__ import annotations
 
 import os
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,28 +29,44 @@ from carepath.plans import distribution_queries as dq
 from carepath.plans import report_queries as rq
 from carepath.plans.study import StudyRun
 from carepath.sources import store
-from carepath.spec import BROAD, Study
+from carepath.sources.tables import CatalogWarehouse
+from carepath.spec import BROAD, NARROW, Study
 
-def extract_study(spark: SparkSession, tables_dir: str, root: str, study: Study = BROAD) -> DataFrame:
+DRILLDOWNS = ("SURGERY", "INTERNAL MEDICINE")
+
+
+def extract_study(run: StudyRun, root: str) -> DataFrame:
     """Write the study's three datasets under ``root`` and return the stored pathway table."""
-    run = StudyRun(spark, tables_dir, study, materialize=True)
-    store.store_dataset(run.stays, root, study.name, "pathways")
-    run.stays = store.load_dataset(spark, root, study.name, "pathways")
+    version = store.new_version(run.spark, root, run.study.name)
+    run.stays = version.write(run.stays, "pathways")
     profile, first = dq.profile_counts(run), dq.first_coded_counts_of(run)
-    run_concurrently([lambda: store.store_dataset(profile, root, study.name, "profile_counts"),
-                      lambda: store.store_dataset(first, root, study.name, "first_coded_counts")])
+    run_concurrently([lambda: version.write(profile, "profile_counts"),
+                      lambda: version.write(first, "first_coded_counts")])
+    version.publish()
     return run.stays
 
 
+def extract_studies_from_catalog(spark: SparkSession, tables_dir: str, names: Mapping[str, str], root: str) -> DataFrame:
+    """Extract both shipped studies from catalog tables; return all their stored pathways by ``study``.
+
+    ``names`` gives the ``database.table`` of ``patients``, ``visits``,
+    ``movements``, ``diagnoses`` and ``concepts``; the lookups are read from
+    ``tables_dir``. A missing table or column fails before anything is written.
+    """
+    warehouse = CatalogWarehouse(spark, tables_dir, names)
+    stays = [extract_study(StudyRun(spark, tables_dir, study, materialize=True, warehouse=warehouse), root)
+             .select(F.lit(study.name).alias("study"), "*") for study in (BROAD, NARROW)]
+    return stays[0].unionByName(stays[1])
+
+
 class StoredStudy:
     """A study's tables read back from its stored datasets, shaped like ``StudyRun``."""
 
     def __init__(self, spark: SparkSession, root: str, study: Study = BROAD):
         self.spark = spark
         self.study = study
-        self.stays = store.load_dataset(spark, root, study.name, "pathways")
-        self.profile_counts = store.load_dataset(spark, root, study.name, "profile_counts")
-        self.first_coded_counts = store.load_dataset(spark, root, study.name, "first_coded_counts")
+        version = store.published_version(spark, root, study.name)
+        self.stays, self.profile_counts, self.first_coded_counts = map(version.read, store.STUDY_DATASETS)
 
 
 def label_admissions(stays: DataFrame, labels, emergency_coded: bool = True) -> DataFrame:
@@ -80,7 +97,7 @@ def sweep_paths(stays: DataFrame, labels, max_step: int = 3) -> DataFrame:
     return keyed.select("label", "admission", "visit_id", path.alias("path"))
 
 
-def sweep_distributions(profile_counts: DataFrame, labels) -> DataFrame:
+def sweep_distributions(profile_counts: DataFrame, labels, remove_emergency: bool = True) -> DataFrame:
     """Department distribution of every (label, admission) from the stored profile counts.
 
     A profile row already holds the stay's labels, stay type, entry mode and
@@ -91,7 +108,7 @@ def sweep_distributions(profile_counts: DataFrame, labels) -> DataFrame:
     origin = F.lit(None).cast("string")
     for label in labels:
         origin = F.when(F.col("label") == label, di.coding_origin(label)).otherwise(origin)
-    pairs = di.exclude_departments(keyed.withColumn("origin", origin), True, True)
+    pairs = di.exclude_departments(keyed.withColumn("origin", origin), True, remove_emergency)
     return pairs.groupBy("label", "admission", "category", "sub_category", "origin").agg(
         F.sum("stays").cast("bigint").alias("stays"))
 
@@ -140,7 +157,7 @@ def generate_outputs(stored: StoredStudy, out_root: str) -> DataFrame:
     dist = sweep_distributions(stored.profile_counts, labels)
     tasks.append(lambda: dist.write.mode("overwrite").partitionBy("label", "admission").parquet(
         os.path.join(study_dir, "distributions", "all")))
-    for category in ("SURGERY", "INTERNAL MEDICINE"):
+    for category in DRILLDOWNS:
         sub = (dist.filter(F.col("category") == category)
                .groupBy("label", "admission", "sub_category", "origin")
                .agg(F.sum("stays").cast("bigint").alias("stays")))
@@ -166,29 +183,52 @@ def read_links(spark: SparkSession, study_dir: str) -> DataFrame:
 
 # -- named queries --------------------------------------------------------
 
+def extract_broad(spark: SparkSession, tables_dir: str, root: str) -> DataFrame:
+    return extract_study(StudyRun(spark, tables_dir, BROAD, materialize=True), root)
+
+
 def extract_study_datasets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Whole extraction of the broad study; returns the stored pathway table."""
-    return extract_study(spark, tables_dir, store.run_folder(spark, "extract"), BROAD)
+    return extract_broad(spark, tables_dir, store.run_folder(spark, "extract"))
 
 
 def store_study_datasets(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Write the broad study's datasets twice (the second replaces the first) and read back."""
+    """Write the broad study's datasets and load the published pathway table back."""
     root = store.run_folder(spark, "store")
-    extract_study(spark, tables_dir, root, BROAD)
-    return extract_study(spark, tables_dir, root, BROAD)
+    extract_broad(spark, tables_dir, root)
+    return StoredStudy(spark, root).stays
 
 
 def export_report_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Export the first-coded distribution as CSV (twice, replacing) and read it back."""
+    """Export the first-coded distribution as CSV and read it back."""
     path = os.path.join(store.run_folder(spark, "export"), BROAD.name, "first_coded", "VTE", "emergency")
-    dist = dq.first_coded_distribution(spark, tables_dir)
-    store.export_csv(dist, path)
-    store.export_csv(dist, path)
-    return store.read_exported_csv(spark, path)
+    return store.read_exported_csv(spark, store.export_csv(dq.first_coded_distribution(spark, tables_dir), path))
 
 
 def generate_study_outputs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Whole figures job of the broad study, run on its freshly stored datasets."""
     root = store.run_folder(spark, "figures")
-    extract_study(spark, tables_dir, root, BROAD)
+    extract_broad(spark, tables_dir, root)
     return generate_outputs(StoredStudy(spark, root, BROAD), os.path.join(root, "outputs"))
+
+
+def publish_department_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Department distributions of every label and admission mode, emergency departments kept.
+
+    Exported as CSV for all departments, for surgery and for internal medicine,
+    a file for each label and admission mode.
+    """
+    run = StudyRun(spark, tables_dir, BROAD, materialize=True)
+    keys = ("label", "admission")
+    dist = store.published_table(sweep_distributions(dq.profile_counts(run), BROAD.label_names, remove_emergency=False),
+                                 "departments", keys)
+    for category in DRILLDOWNS:
+        store.export_csv(dist.filter(F.col("category") == category),
+                         os.path.join(store.run_folder(spark, "departments"), category.replace(" ", "_").lower()), keys)
+    return dist
+
+
+def publish_first_coded_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Departments where thromboembolism was first coded, with shares; a CSV for each admission mode and table."""
+    return store.published_table(dq.first_coded_tables(StudyRun(spark, tables_dir), DRILLDOWNS), "first-coded",
+                                 ("admission", "table_name"))

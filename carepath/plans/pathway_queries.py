@@ -84,11 +84,20 @@ def pathway_flows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return pw.flow_links(pw.flow_paths(_flagship(StudyRun(spark, tables_dir))))
 
 
-def pathway_flows_any_admission(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Flow graph of all inpatient cohort stays, without emergency anchoring."""
+def any_admission_paths(spark: SparkSession, tables_dir: str) -> DataFrame:
     pop = pw.select_population(StudyRun(spark, tables_dir).stays, "VTE", "I", None,
                                diagnosed_in_emergency=False)
-    return pw.flow_links(pw.flow_paths(pop, anchored=False))
+    return pw.flow_paths(pop, anchored=False)
+
+
+def pathway_flows_any_admission(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Flow graph of all inpatient cohort stays, without emergency anchoring."""
+    return pw.flow_links(any_admission_paths(spark, tables_dir))
+
+
+def flow_nodes_any_admission(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Nodes of the any-admission flow graph with stable ids."""
+    return pw.flow_nodes(any_admission_paths(spark, tables_dir))
 
 
 def pathway_flows_emergency_first(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -7,6 +7,8 @@ Three populations feed the reports, all taken from the stay table:
 * all inpatients: labels judged on any coding;
 * by destination: the flagship flow population, stratified by the
   department reached after emergency, labels judged on emergency coding.
+
+The report queries also export their table as CSV, under the shared folder.
 """
 
 from __future__ import annotations
@@ -20,6 +22,7 @@ from carepath.operators import reports as rp
 from carepath.operators import stats as st
 from carepath.plans.pathway_queries import stay_strata
 from carepath.plans.study import StudyRun
+from carepath.sources.store import published_table
 
 EMERGENCY_LABELS = ("VTE", "PE", "DVT_lower_limb", "DVT_other_location")
 DETAILED_LABELS = ("VTE", "PE", "DVT", "DVT_without_superficial", "DVT_lower_limb",
@@ -54,7 +57,7 @@ def strata_stats(run: StudyRun, all_strata: bool = False) -> DataFrame:
              .select(F.explode(F.array(*[F.lit(s) for s in STRATA_ORDER])).alias("stratum"))
              .select("stratum", F.posexplode(F.array(*[F.lit(lb) for lb in EMERGENCY_LABELS]))
                      .alias("label_order", "label")))
-    return st.fill_missing_groups(stats.drop("label_order"), F.broadcast(frame), ("stratum", "label"))
+    return st.fill_missing_groups(stats.drop("label_order"), frame, ("stratum", "label"))
 
 
 def cohort_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -135,19 +138,19 @@ def report_by_destination_of(run: StudyRun) -> DataFrame:
 
 def report_emergency(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Descriptive table of emergency inpatients, four labels judged on emergency coding."""
-    return report_emergency_of(StudyRun(spark, tables_dir))
+    return published_table(report_emergency_of(StudyRun(spark, tables_dir)), "report_emergency")
 
 
 def report_emergency_detailed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The emergency report with nine label columns."""
-    return report_emergency_detailed_of(StudyRun(spark, tables_dir))
+    return published_table(report_emergency_detailed_of(StudyRun(spark, tables_dir)), "report_emergency_detailed")
 
 
 def report_all_inpatients(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Descriptive table of all inpatients, five labels judged on any coding."""
-    return report_all_inpatients_of(StudyRun(spark, tables_dir))
+    return published_table(report_all_inpatients_of(StudyRun(spark, tables_dir)), "report_all_inpatients")
 
 
 def report_by_destination(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Descriptive table of emergency-coded inpatients per destination after emergency."""
-    return report_by_destination_of(StudyRun(spark, tables_dir))
+    return published_table(report_by_destination_of(StudyRun(spark, tables_dir)), "report_by_destination")

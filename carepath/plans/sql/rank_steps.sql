@@ -1,7 +1,7 @@
 WITH {{dimension}}, {{records_broad}}, {{cohort}}, {{stays}},
 ranked AS (
   SELECT visit_id, (row_number() OVER (PARTITION BY visit_id ORDER BY visit_detail_start_date ASC NULLS FIRST,
-                                       visit_detail_id))::INT AS step, visit_detail_id, category
+                                       visit_detail_id, category NULLS FIRST))::INT AS step, visit_detail_id, category
   FROM cohort_mv
 )
 SELECT * FROM ranked

@@ -44,13 +44,14 @@ class StudyRun:
     written as Parquet to a fresh folder under the cluster's shared folder and
     read back. Jobs that own their actions do so; lazy queries leave it to
     Spark's exchange reuse, so that each of them reads the tables as they are.
+    ``warehouse`` replaces the folder as the source of the tables.
     """
 
     def __init__(self, spark: SparkSession, tables_dir: str, study: Study = BROAD,
-                 materialize: bool = False):
+                 materialize: bool = False, warehouse: Warehouse | None = None):
         self.spark = spark
         self.study = study
-        self.wh = Warehouse(spark, tables_dir)
+        self.wh = warehouse or Warehouse(spark, tables_dir)
         self.materialize = materialize
 
     @cached_property

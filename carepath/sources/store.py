@@ -1,46 +1,70 @@
 """Study dataset storage and CSV export.
 
-Datasets live under ``<root>/<study>/<dataset>`` as Parquet. Writing a
-dataset replaces the earlier copy of that study's dataset as a whole
-(Spark's overwrite mode on a folder the library names itself), so a rerun
-never leaves a mix of old and new files. CSV exports keep row labels as
-ordinary columns and write nulls as empty fields.
+A study's datasets are Parquet tables under ``<root>/<study>/<version>``. A run
+writes all of them to a new version and then publishes it by one small append
+to ``<root>/<study>/published``. Readers take the version published last, so a
+rerun replaces the datasets as a whole, and one that fails halfway changes
+nothing. Earlier versions stay until their owner removes them. CSV exports keep
+row labels as ordinary columns and write nulls as empty fields.
 """
 
 from __future__ import annotations
 
 import os
 import tempfile
+import time
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 STUDY_DATASETS = ("pathways", "profile_counts", "first_coded_counts")
 
 
-def dataset_path(root: str, study: str, dataset: str) -> str:
-    return os.path.join(root, study, dataset)
+class StudyVersion:
+    """One complete set of a study's datasets."""
 
+    def __init__(self, spark: SparkSession, root: str, study: str, version: str):
+        self.spark = spark
+        self.study_dir = os.path.join(root, study)
+        self.version = version
+
+    def write(self, df: DataFrame, dataset: str) -> DataFrame:
+        """Write one dataset and return it as stored."""
+        df.write.parquet(os.path.join(self.study_dir, self.version, dataset))
+        return self.read(dataset)
+
+    def read(self, dataset: str) -> DataFrame:
+        return self.spark.read.parquet(os.path.join(self.study_dir, self.version, dataset))
+
+    def publish(self) -> None:
+        """Make this the version that readers take."""
+        row = self.spark.range(1).select(F.lit(time.time_ns()).alias("published_at"), F.lit(self.version).alias("version"))
+        row.write.mode("append").parquet(os.path.join(self.study_dir, "published"))
 
-def store_dataset(df: DataFrame, root: str, study: str, dataset: str) -> str:
-    """Write one dataset of a study, replacing any earlier copy; returns its path."""
-    path = dataset_path(root, study, dataset)
-    df.write.mode("overwrite").parquet(path)
-    return path
 
+def new_version(spark: SparkSession, root: str, study: str) -> StudyVersion:
+    return StudyVersion(spark, root, study, f"version-{uuid.uuid4().hex[:12]}")
 
-def load_dataset(spark: SparkSession, root: str, study: str, dataset: str) -> DataFrame:
-    return spark.read.parquet(dataset_path(root, study, dataset))
 
+def published_version(spark: SparkSession, root: str, study: str) -> StudyVersion:
+    """The version published last."""
+    published = spark.read.parquet(os.path.join(root, study, "published"))
+    return StudyVersion(spark, root, study, published.agg(F.max_by("version", "published_at")).first()[0])
 
-def export_csv(df: DataFrame, path: str) -> str:
+
+def export_csv(df: DataFrame, path: str, by: Sequence[str] = ()) -> str:
     """Write ``df`` as one CSV file with a header, replacing an earlier export.
 
+    With ``by`` there is one file, in its own folder, for each combination of
+    those columns' values.
+
     The result of a report or distribution is small (one row per label,
     section or department), so it is written as a single part file that
     external tools can open directly. Leading and trailing spaces are kept.
     """
-    (df.coalesce(1).write.mode("overwrite")
+    (df.coalesce(1).write.mode("overwrite").partitionBy(*by)
      .option("header", "true")
      .option("ignoreLeadingWhiteSpace", "false")
      .option("ignoreTrailingWhiteSpace", "false")
@@ -49,6 +73,14 @@ def export_csv(df: DataFrame, path: str) -> str:
     return path
 
 
+def published_table(df: DataFrame, purpose: str, by: Sequence[str] = ()) -> DataFrame:
+    """Compute a small result once, export it as CSV to a fresh run folder and return it."""
+    folder = run_folder(df.sparkSession, purpose)
+    stored = materialize(df, folder, "table")
+    export_csv(stored, os.path.join(folder, "csv"), by)
+    return stored
+
+
 def read_exported_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read an export back as text columns (empty fields become null)."""
     return (spark.read.option("header", "true")

@@ -9,6 +9,7 @@ push filters and column pruning down to the Parquet reader.
 from __future__ import annotations
 
 import os
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -54,6 +55,12 @@ def table_path(tables_dir: str, name: str) -> str:
     return os.path.join(tables_dir, f"{name}.parquet")
 
 
+def require_columns(name: str, table: DataFrame, needed: Sequence[str]) -> None:
+    missing = [c for c in needed if c not in table.columns]
+    if missing:
+        raise ValueError(f"{name}: missing required column(s) {missing}")
+
+
 def read_raw(spark: SparkSession, path: str, schema: T.StructType,
              required: tuple[str, ...] | None = None) -> DataFrame:
     """Read Parquet with a declared schema; fail when a required column is absent.
@@ -62,10 +69,7 @@ def read_raw(spark: SparkSession, path: str, schema: T.StructType,
     replaced; the read itself always uses the declared schema.
     """
     needed = required if required is not None else tuple(schema.fieldNames())
-    present = set(spark.read.parquet(path).schema.fieldNames())
-    missing = [c for c in needed if c not in present]
-    if missing:
-        raise ValueError(f"{path}: missing required column(s) {missing}")
+    require_columns(path, spark.read.parquet(path), needed)
     return spark.read.schema(schema).parquet(path)
 
 
@@ -191,3 +195,22 @@ class Warehouse:
     @property
     def unit_overrides(self) -> DataFrame:
         return read_unit_overrides(self.raw("unit_overrides"))
+
+
+class CatalogWarehouse(Warehouse):
+    """A warehouse whose large tables are found by name in the session's catalog.
+
+    ``names`` maps an input table to its ``database.table``; tables it doesn't
+    name are read from the folder. All named tables are checked at once, so
+    that a job fails before it writes.
+    """
+
+    def __init__(self, spark: SparkSession, tables_dir: str, names: Mapping[str, str]):
+        super().__init__(spark, tables_dir)
+        for table, name in names.items():
+            if not spark.catalog.tableExists(name):
+                raise ValueError(f"{name}: no such table")
+            spark.catalog.refreshTable(name)  # its files may have been replaced in this session
+            found, schema = spark.table(name), RAW_SCHEMAS[table]
+            require_columns(name, found, schema.fieldNames())
+            self._raw[table] = found.select(*(F.col(f.name).cast(f.dataType) for f in schema))

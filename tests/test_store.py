@@ -8,14 +8,21 @@ import tempfile
 from carepath.sources import store
 
 
-def test_dataset_round_trip_and_replace(spark):
-    root = tempfile.mkdtemp(prefix="store-test-")
+def test_readers_take_the_version_published_last(spark, tmp_path):
+    root = str(tmp_path)
     df = spark.createDataFrame([(1, ["A", None], None), (2, [], "x")], "id bigint, steps array<string>, s string")
-    store.store_dataset(df, root, "study", "pathways")
-    store.store_dataset(df.filter("id = 2"), root, "study", "pathways")
-    back = store.load_dataset(spark, root, "study", "pathways")
-    assert back.schema == df.schema
-    assert [tuple(r) for r in back.collect()] == [(2, [], "x")]
+    read = lambda: store.published_version(spark, root, "study").read("pathways")
+
+    first = store.new_version(spark, root, "study")
+    first.write(df, "pathways")
+    first.publish()
+    assert read().schema == df.schema and read().count() == 2
+
+    rerun = store.new_version(spark, root, "study")
+    rerun.write(df.filter("id = 2"), "pathways")
+    assert read().count() == 2  # the rerun stopped here: nothing has changed
+    rerun.publish()
+    assert [tuple(r) for r in read().collect()] == [(2, [], "x")]
 
 
 def test_csv_keeps_spaces_and_nulls(spark):
