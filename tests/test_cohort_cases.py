@@ -7,6 +7,8 @@ import os
 
 import pytest
 
+from carepath.operators import pathways
+from carepath.plans import attribution_queries, report_queries
 from carepath.plans.study import StudyRun
 from carepath.sources.tables import RAW_SCHEMAS
 
@@ -68,7 +70,7 @@ def mini(spark, tmp_path_factory):
         (101, 10, day(1), "UFR:010030"), (102, 10, day(2), "UFR:010040"), (103, 10, day(3), "UFR:010030"),
     ])
     run = StudyRun(spark, folder)
-    return {"stays": {r.visit_id: r for r in run.stays.collect()},
+    return {"folder": folder, "stays": {r.visit_id: r for r in run.stays.collect()},
             "first": {r.visit_id: r for r in run.first_coded.collect()}}
 
 
@@ -105,3 +107,49 @@ def test_unlocated_record_is_not_specified(mini):
 def test_return_to_a_unit_disappears(mini):
     assert list(mini["stays"][10].steps) == ["INTERNAL MEDICINE", "CARDIOVASCULAR"]
     assert list(mini["stays"][4].steps) == [None]
+
+
+LOWER_LIMB = ["VTE", "DVT", "DVT_without_superficial", "DVT_lower_limb", "DVT_lower_limb_without_superficial"]
+
+
+def values(rows, *columns):
+    return sorted((tuple(r[c] for c in columns) for r in rows.collect()), key=repr)
+
+
+def test_sets_coded_in_emergency(spark, mini):
+    found = attribution_queries.flag_emergency_coded(spark, mini["folder"]).filter("visit_id BETWEEN 6 AND 9")
+    assert values(found, "visit_id", "cim10", "category", "emergency_sets") == [
+        (6, "I260", "SURGERY", []), (6, "I801", "EMERGENCY", LOWER_LIMB),
+        (7, "I260", "EMERGENCY", ["VTE", "PE"]), (7, "J18", "EMERGENCY", []),
+        (8, "I260", "EMERGENCY", ["VTE", "PE"]), (8, "I260", "SURGERY", []), (9, "I260", None, [])]
+
+
+def test_every_record_tells_of_the_first_one(spark, mini):
+    found = attribution_queries.first_record_flags(spark, mini["folder"]).filter("visit_id BETWEEN 6 AND 8")
+    assert values(found, "visit_id", "cim10", "first_emergency_sets") == [
+        (6, "I260", LOWER_LIMB), (6, "I801", LOWER_LIMB), (7, "I260", []), (7, "J18", []), (8, "I260", []), (8, "I260", [])]
+
+
+def test_passages_carry_the_emergency_labels(spark, mini):
+    found = attribution_queries.attach_emergency_flags(spark, mini["folder"]).filter("visit_id IN (6, 8, 10)")
+    assert values(found, "visit_id", "visit_detail_id", "category", "labels_emergency", "labels_emergency_first") == [
+        (10, 101, "INTERNAL MEDICINE", [], []), (10, 102, "CARDIOVASCULAR", [], []), (6, None, None, LOWER_LIMB, LOWER_LIMB),
+        (8, 81, "EMERGENCY", ["VTE", "PE"], []), (8, 82, "SURGERY", ["VTE", "PE"], [])]
+
+
+def test_detailed_emergency_report(spark, mini):
+    cells = {(r["item"], r["column"]): r["cell"] for r in report_queries.report_emergency_detailed(spark, mini["folder"]).collect()}
+    totals = {column: cell for (item, column), cell in cells.items() if item == "Total"}
+    assert totals == {"VTE": "3", "PE (+/- DVT)": "2", "DVT": "1", "DVT without superficial": "1", "Lower limb DVT": "1",
+                      "Lower limb DVT without superficial": "1", "DVT cerebral": "0", "DVT portal vein": "0",
+                      "DVT non specific location": "0"}
+    assert cells["Home", "VTE"] == "3 (100.0 %)" and cells["Death", "VTE"] == "0 (0.0 %)"
+    assert cells["Mean(sd)", "DVT cerebral"] is None
+
+
+def test_steps_with_equal_time_and_id_have_one_order(spark):
+    rows = [(1, day(1), 7, "SURGERY", "MCO"), (1, day(1), 7, "GERIATRICS", "MCO"), (1, day(1), 7, None, "MCO")]
+    passages = spark.createDataFrame(rows, "visit_id long, visit_detail_start_date timestamp_ntz, visit_detail_id long, "
+                                           "category string, activity string")
+    ranked = [r["category"] for r in pathways.rank_steps(passages).orderBy("step").collect()]
+    assert ranked == pathways.stay_steps_and_final_activity(passages).first()["steps"] == [None, "GERIATRICS", "SURGERY"]
