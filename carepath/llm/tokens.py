@@ -24,20 +24,21 @@ BATCH_BYTES = 1 << 18
 CACHED_PIECES = 1_000_000
 
 # Python's \s holds these four separators; Unicode's white space doesn't.
-_SEPARATORS = re.compile("[\x1c-\x1f]")
+_SEPARATORS = "\x1c\x1d\x1e\x1f"
 _BYTE_PIECE = re.compile(r"\s*\S+|\s+")
-_STOP = re.compile(r"(?<=[^\W_])([.,])(?=\s|\Z)")
+
+
+def has_separator(text: str) -> bool:
+    return any(s in text for s in _SEPARATORS)
 
 
 def byte_pieces(text: str) -> list[str]:
-    return [text] if _SEPARATORS.search(text) else _BYTE_PIECE.findall(text)
+    return [text] if has_separator(text) else _BYTE_PIECE.findall(text)
 
 
 def word_pieces(text: str) -> list[str]:
-    """Words without the stop or comma that ends them, in lower case where that is plain ASCII."""
-    if _SEPARATORS.search(text):
-        return [text]
-    return _STOP.sub(r" \1", text.lower() if text.isascii() else text).split()
+    """What white space parts, in lower case where the text is plain ASCII."""
+    return [text] if has_separator(text) else (text.lower() if text.isascii() else text).split()
 
 
 def balanced(pieces: Iterable[str], size: int = BATCH_BYTES) -> Iterator[list[str]]:
@@ -78,13 +79,19 @@ class Encoder:
 
 
 class WordEncoder(Encoder):
-    """Encodes plain lower-case words by the tokenizer's model alone, which is what the whole pipeline does to them."""
+    """Encodes plain words, and a stop or comma after them, by the tokenizer's model alone.
+
+    The whole pipeline does no more to them than to lower their case.
+    """
 
     def learn(self, new: Iterable[str]) -> None:
         model, rest = self.tokenizer.model, []
+        stops = {"": [], **{s: [t.id for t in model.tokenize(s)] for s in ".,"}}
         for piece in new:
-            if piece.isascii() and piece.isalpha() and piece.islower():
-                self.known[piece] = self.value([t.id for t in model.tokenize(piece)])
+            stop = piece[-1] if piece[-1] in stops else ""
+            word = piece[:-1] if stop else piece
+            if word.isascii() and word.isalpha():
+                self.known[piece] = self.value([t.id for t in model.tokenize(word.lower())] + stops[stop])
             else:
                 rest.append(piece)
         super().learn(rest)
