@@ -6,6 +6,8 @@ the vector's usual place and spread for every language and source by the
 minimum covariance determinant: from the medians on, mean and covariance are
 taken again and again over the ``CORE`` share of documents nearest to the last
 estimate. Documents whose Mahalanobis distance exceeds ``CUTOFF`` are outliers.
+Half of the documents are the core, so junk goes unnoticed only where it is
+nearly half of a language and source or more.
 
 The cutoff lies far beyond a normal distribution's tail, since clean texts have
 heavier ones; ``RESOLUTION`` keeps a share that nearly all texts of a source
@@ -27,7 +29,7 @@ SYMBOLS = "#*$%&|<>"
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
 
-CORE = 0.75
+CORE = 0.5
 STEPS = 3
 CUTOFF = 8.0
 LEAST_ROWS = 100

@@ -157,14 +157,28 @@ def test_text_counts(docs):
         assert found == {r.doc_id: expected(r.text) for r in source.collect()}
 
 
+COUNTS = "doc_id long, n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, lang string, source string"
+
+
+def outlier_ids(spark, counts: list[tuple]) -> set[int]:
+    found = quality.outliers(spark.createDataFrame(counts, COUNTS), run_folder(spark, "test")).collect()
+    assert len(found) == len(counts)
+    return {r.doc_id for r in found if r.outlier}
+
+
 def test_outliers_are_texts_unlike_their_group(spark, no_docs):
     rng = random.Random(3)
     clean = [(i, 200, 1000 + rng.randint(-60, 60), 0, 0, rng.choice([0, 0, 6]), "en", "s") for i in range(300)]
     odd = [(1000 + i, 200, 1500, 500, 0, 0, "en", "s") for i in range(60)]  # every second word a symbol
-    columns = "doc_id long, n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, lang string, source string"
-    found = quality.outliers(spark.createDataFrame(clean + odd, columns), run_folder(spark, "test")).collect()
-    assert {r.doc_id for r in found if r.outlier} == {r[0] for r in odd}
-    assert quality.outliers(spark.createDataFrame([], columns), run_folder(spark, "test")).count() == 0
+    assert outlier_ids(spark, clean + odd) == {r[0] for r in odd}
+    assert outlier_ids(spark, []) == set()
+
+
+def test_outliers_are_found_where_they_are_two_fifths(spark):
+    rng = random.Random(4)
+    clean = [(i, 200, 1000 + rng.randint(-60, 60), 0, 0, rng.choice([0, 0, 6]), "en", "s") for i in range(300)]
+    odd = [(1000 + i, 200, 1000 + rng.randint(-60, 60), 98 + rng.randint(-20, 20), 0, 0, "en", "s") for i in range(200)]
+    assert outlier_ids(spark, clean + odd) == {r[0] for r in odd}
 
 
 def test_mix_meets_targets(spark, docs, no_docs):
