@@ -18,8 +18,23 @@ MODEL_CONTEXT = 512
 
 URL_RULES = (("allow", "org/"), ("block", "example.org/es/"), ("block", "example.org/en/1"),
              ("allow", "com/fr/"), ("block", "com/de/"))
-# Host words of advertising, gambling and pill shops: the verdict where no host rule fits.
-SPAM_WORDS = ("ads", "adserver", "bet", "casino", "pills", "poker", "porn", "viagra", "xxx")
+# Host words that block a page where no host rule fits. Country codes such as "ad" are left out.
+SPAM_WORDS = {
+    "gambling": "apuesta apuestas baccarat bet bets betting bingo blackjack bookie bookies bookmaker bookmakers bookmaking casino casinos "
+                "gamble gambler gamblers gambles gambling gluecksspiel jackpot jackpots lotteries lottery lotto poker roulette slots "
+                "spielautomaten sportsbook sportsbooks tragaperras wager wagering wagers wetten",
+    "adult": "adult adults camgirl camgirls erotic erotica erotik escort escorting escorts fetish fetishes hentai hookup hookups milf milfs "
+             "nude nudes porn porno pornography pornos sex sexcam sexcams sexting sexy stripper strippers striptease xxx",
+    "pharmacy": "cialis farmacia farmacias levitra pharmacies pharmacy pill pills potenzmittel steroid steroids tramadol valium viagra xanax "
+                "cheap-drugs cheap-med cheap-meds diet-pill diet-pills",
+    "advertising": "ads adserver adservers adserving adtracker adtrackers adtracking advert advertisement advertisements advertiser advertisers "
+                   "advertising adverts adware clickbait doubleclick popunder popunders popup popups publicidad werbung "
+                   "ad-server ad-servers ad-serving ad-track ad-tracker ad-trackers ad-tracking",
+    "link spam": "backlink backlinking backlinks linkbuilding linkfarm linkfarming linkfarms spam spamdexing spammer spammers spamming spams "
+                 "splog splogs link-building link-exchange link-exchanges link-farm link-farming link-farms",
+}
+# What hosts write together with such a word, as in "onlinecasino" and "bet365".
+BEFORE, AFTER = ("best", "buy", "cheap", "free", "live", "online", "top"), ("24", "365", "online", "shop", "site")
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -52,13 +67,19 @@ def shard_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
                     "virtual_slot"))
 
 
+def spam_words() -> list[str]:
+    """All spam words, alone and written together with common additions."""
+    alone = [w for words in SPAM_WORDS.values() for w in words.split()]
+    return sorted({*alone, *(b + w for b in BEFORE for w in alone), *(w + a for a in AFTER for w in alone)})
+
+
 def filter_urls(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Judge every page's URL by the host and path rules.
 
     Where none of them fits, ``rule`` is null and a spam word in the host blocks the page.
     """
     pages = table(spark, tables_dir, "pages").select("page_id", "url")
-    judged = urls.judge_urls(pages, [*URL_RULES, *(("block", w) for w in SPAM_WORDS)])
+    judged = urls.judge_urls(pages, [*URL_RULES, *(("block", w) for w in spam_words())])
     return judged.select("page_id", "host", "path", F.when(F.contains("rule", F.lit("/")), F.col("rule")).alias("rule"),
                          "verdict")
 

@@ -2,8 +2,8 @@
 
 A rule is a host and the start of a path, such as ``example.org/blog/``; ``*``
 in the path stands for any characters. It fits the host and its subdomains.
-A rule without a slash, such as ``casino``, fits hosts that hold it as a whole
-token; it decides only where no host rule fits.
+A rule without a slash, such as ``casino`` or ``link-farm``, fits hosts that
+hold it as whole tokens; it decides only where no host rule fits.
 Each rule is filed under the one of its literal tokens that the URLs hold least
 often. A URL's tokens fetch the rules filed under them, and only those run
 their regular expression. Of the rules that fit, the longest decides.
@@ -43,7 +43,7 @@ def url_tokens(text: Column) -> Column:
 
 def rule_regex(pattern: str) -> str:
     """The expression that a fitting URL's host and path begin with."""
-    if re.fullmatch("[0-9a-z]+", pattern):
+    if re.fullmatch("[0-9a-z]+(-[0-9a-z]+)*", pattern):
         return rf"^(?:[^/]*[^0-9A-Za-z/])?{pattern}(?![0-9A-Za-z])"
     host, slash, path = pattern.partition("/")
     if not slash or not re.search("[0-9a-z]", host) or "*" in host:
@@ -54,7 +54,8 @@ def rule_regex(pattern: str) -> str:
 
 def rule_tokens(pattern: str) -> list[str]:
     """Tokens that every fitting URL holds whole: those with a separator on both sides in the rule."""
-    return sorted(set(re.findall(r"(?<![0-9A-Za-z*])[0-9A-Za-z]+(?=[^0-9A-Za-z*])", pattern))) or [pattern]
+    ended = pattern if "/" in pattern else f"{pattern}/"  # host words end at a separator
+    return sorted(set(re.findall(r"(?<![0-9A-Za-z*])[0-9A-Za-z]+(?=[^0-9A-Za-z*])", ended)))
 
 
 def rule_index(urls: DataFrame, rules: Sequence[Rule]) -> DataFrame:

@@ -11,7 +11,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
-from carepath.llm import (licenses, mixing, near_duplicates, neighbours, packing, quality, records, sharding, shingles, token_counts,
+from carepath.llm import (licenses, mixing, near_duplicates, neighbours, packing, quality, queries, records, sharding, shingles, token_counts,
                           urls)
 from carepath.llm.words import word_count
 from carepath.sources.store import run_folder
@@ -226,6 +226,18 @@ def test_url_rules(spark):
     assert all((r.host, r.path, r.rule, r.verdict) == cases[r.url] for r in found)
 
 
+def test_spam_hosts_are_blocked(spark, tmp_path):
+    # Made-up hosts.
+    spam = ["lucky-bets.test", "www.sports-betting.test", "casinos.test", "onlinecasino.test", "bet365.test", "adult-films.test", "hot.nudes.test",
+            "my-pharmacy.test", "buyviagra.test", "cdn.adverts.test", "ad-server.test", "spam-net.test", "backlinks4u.backlinks.test", "link-farms.test"]
+    clean = ["alphabet.test", "sussex.test", "loads.test", "spamalot.test", "adulthood.test", "govern.ad", "link.test", "farm.test", "caterpillar.test"]
+    pages = [(i, f"https://{h}/casino/") for i, h in enumerate(spam + clean)] + [(-1, "https://casino.org/"), (-2, None)]
+    spark.createDataFrame(pages, "page_id long, url string").write.parquet(str(tmp_path / "pages.parquet"))
+    found = queries.filter_urls(spark, str(tmp_path)).collect()
+    assert len(found) == len(pages)
+    assert {r.host for r in found if r.verdict == "block"} == set(spam)
+
+
 def test_neighbours_reach_recall(spark):
     rng = np.random.default_rng(5)
     vectors = (rng.standard_normal((40, 32))[rng.integers(0, 40, 2000)] + 0.5 * rng.standard_normal((2000, 32)))
