@@ -1,14 +1,15 @@
 """Licence scans with a trained paragraph classifier.
 
-Paragraphs that hold a word licences are written with (``CUE``) are classified;
-all others are no licence by definition. The classifier is a multinomial
-logistic regression on hashed word pairs and single words, kept sparse by an L1
-penalty. It learns the families of ``NOTICES`` from the notices and from copies
-with every second or third word left out, and the class ``unknown`` from
-``OTHERS`` and from a sample of at most ``SAMPLE`` corpus paragraphs without a
-cue. The least probability to accept a family is calibrated on damaged copies
-held out from training. A prediction then stands only if the paragraph shares
-enough word pairs with one of its family's notices.
+Every paragraph that has a word pair in common with a notice of ``NOTICES``, or
+a word licences are written with (``CUE``), is classified; no other paragraph
+can be a notice or a line of one. The classifier is a multinomial logistic
+regression on hashed word pairs and single words, kept sparse by an L1 penalty.
+It learns the families of ``NOTICES`` from the notices, from copies with every
+second or third word left out and from single lines of them, and the class
+``unknown`` from ``OTHERS`` and from a sample of at most ``SAMPLE`` plain corpus
+paragraphs. The least probability to accept a family is calibrated on damaged
+copies held out from training. A prediction then stands only if the paragraph
+shares enough word pairs with one of its family's notices.
 
 Null and empty texts have no licence. A text with several licences gets a row
 for each. Repeated rows are scanned each for itself. An empty table gives an
@@ -25,23 +26,28 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 UNKNOWN = "unknown"
+RESERVED = "all-rights-reserved"
 SAMPLE = 500
 FEATURES = 1 << 12
 HELD_OUT_RECALL = 0.99
 LEAST_SHARED = 0.5
-CUE = r"(?i)licen[cs]e|licencia|lizenz|copyright|\bSPDX\b|\bwarranty\b|public domain|permission is hereby|redistribution and use|\bCC[ -](BY|0)"
+LEAST_COMMON = 3  # word pairs, or all of a shorter notice; fewer, such as "of the", tell nothing without a cue
+LINE_WORDS = 8
+CUE = r"(?i)licen[cs]|lizenz|copyright|©|rights reserved|\bSPDX\b|\bwarranty\b|public domain|permission is hereby|redistribution and use|\bCC[ -](BY|0)"
 
 # Short notices as authors put them into texts, by family.
 NOTICES = (
     ("MIT", "Released under the MIT License."),
     ("MIT", "This project is licensed under the terms of the MIT license."),
     ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files"),
+    ("MIT", "to deal in the Software without restriction, including without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software"),
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0; you may not use this file except in compliance with the License."),
     ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
     ("GPL-3.0", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License"),
     ("BSD-3-Clause", "Released under the BSD 3-Clause License."),
     ("BSD-3-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met"),
+    ("BSD-3-Clause", "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission"),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
     ("CC-BY-4.0", "Licensed under CC BY 4.0."),
     ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
@@ -50,11 +56,17 @@ NOTICES = (
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
     ("CC-BY-NC-4.0", "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License."),
     ("CC0-1.0", "To the extent possible under law, the author has waived all copyright and related rights to this work, CC0 1.0."),
+    (RESERVED, "All rights reserved."),
+    (RESERVED, "Copyright 2020 by the author. All rights reserved."),
+    (RESERVED, "No part of this publication may be reproduced, stored or transmitted in any form or by any means without the prior written permission of the publisher"),
+    (RESERVED, "Tous droits réservés."),
+    (RESERVED, "Alle Rechte vorbehalten."),
+    (RESERVED, "Todos los derechos reservados."),
 )
 # Sentences that use the same words but grant nothing.
 OTHERS = (
     "She renewed her driving license last week.", "The restaurant lost its license to sell wine.", "The bank needs a licence from the regulator.",
-    "The warranty on the washing machine ends in May.", "All rights reserved.", "Copyright 2020 by the author. All rights reserved.",
+    "The warranty on the washing machine ends in May.",
     "He was fined for hunting without a license.", "The ministry published a draft of the new copyright law.", "You need permission to enter the building.",
     "The old map has fallen into the public domain of local memory.", "The license plate was found near the river.", "Our extended warranty covers parts and labour.",
 )
@@ -87,6 +99,20 @@ def damaged(examples: DataFrame, strides: tuple[int, ...]) -> DataFrame:
             .withColumn("paragraph", F.array_join(F.filter(words, lambda w, i: i % F.col("gap.n") != F.col("gap.k")), " ")).drop("gap"))
 
 
+def lines(examples: DataFrame) -> DataFrame:
+    """The lines of longer examples, wrapped after ``LINE_WORDS`` words from two starts."""
+    words, half = F.split("paragraph", " "), LINE_WORDS // 2
+    starts = F.sequence(F.lit(1), F.greatest(F.lit(1), F.size(words) - half), F.lit(half))
+    return (examples.filter(F.size(words) > LINE_WORDS)
+            .select("family", F.explode(F.transform(starts, lambda k: F.array_join(F.slice(words, k, F.lit(LINE_WORDS)), " "))).alias("paragraph")))
+
+
+def notice_pairs(spark: SparkSession) -> Column:
+    """All notices' word pairs as one constant array."""
+    pairs = featured(notices(spark)).select(F.explode("pairs").alias("pair")).distinct().collect()
+    return F.array(*(F.lit(r.pair) for r in pairs))
+
+
 def train(docs: DataFrame) -> tuple[PipelineModel, float]:
     """The classifier and the least probability to accept; ``docs`` gives plain paragraphs for the class ``unknown``."""
     spark = docs.sparkSession
@@ -94,7 +120,7 @@ def train(docs: DataFrame) -> tuple[PipelineModel, float]:
     others = spark.createDataFrame([(UNKNOWN, t) for t in OTHERS], "family string, paragraph string")
     plain = (docs.select(F.lit(UNKNOWN).alias("family"), F.explode(F.split("text", "\n")).alias("paragraph"))
              .filter((F.length("paragraph") > 20) & ~F.rlike("paragraph", F.lit(CUE))).limit(SAMPLE))
-    examples = known.unionByName(damaged(known, (3, 5))).unionByName(others).unionByName(damaged(others, (5,))).unionByName(plain)
+    examples = known.unionByName(damaged(known, (3, 5))).unionByName(lines(known)).unionByName(others).unionByName(damaged(others, (5,))).unionByName(plain)
     stages = [HashingTF(inputCol="terms", outputCol="features", numFeatures=FEATURES, binary=True),
               StringIndexer(inputCol="family", outputCol="label", handleInvalid="keep"),
               LogisticRegression(regParam=0.001, elasticNetParam=0.5, maxIter=60)]
@@ -118,11 +144,18 @@ def scan(docs: DataFrame, model: PipelineModel, least: float) -> DataFrame:
 
     Families of paragraphs with a cue that are none of the known ones are ``unknown``.
     """
-    paragraphs = (docs.filter(F.rlike("text", F.lit(CUE))).select("doc_id", F.posexplode(F.split("text", "\n")).alias("nth", "paragraph"))
-                  .filter(F.rlike("paragraph", F.lit(CUE))))
+    # The words leave the generator ready, so that no filter on them splits a paragraph again.
+    worded = F.transform(F.split("text", "\n"), lambda p: F.struct(p.alias("paragraph"), paragraph_words(p).alias("words")))
+    cue = F.rlike("paragraph", F.lit(CUE))
+    paragraphs = (docs.select("doc_id", F.posexplode(worded).alias("nth", "found")).select("doc_id", "nth", "found.*")
+                  .filter(cue | F.arrays_overlap(word_pairs("words"), notice_pairs(docs.sparkSession)))
+                  .withColumn("pairs", word_pairs("words")).withColumn("terms", F.concat("words", "pairs")))
     by_family = featured(notices(docs.sparkSession)).groupBy(F.col("family").alias("predicted")).agg(F.collect_list("pairs").alias("notices"))
-    common = lambda notice: F.size(F.array_intersect("pairs", notice)) / F.greatest(F.lit(1), F.least(F.size("pairs"), F.size(notice)))
-    judged = (predicted(model, featured(paragraphs)).join(F.broadcast(by_family), "predicted", "left")  # a row for each family
-              .withColumn("shared", F.coalesce(F.array_max(F.transform("notices", common)), F.lit(0.0))))
-    sure = (F.col("probability") >= least) & (F.col("shared") >= LEAST_SHARED)
-    return judged.select("doc_id", "nth", F.when(sure, F.col("predicted")).otherwise(UNKNOWN).alias("family"), "probability", "shared", "paragraph")
+    common = lambda notice: F.size(F.array_intersect("pairs", notice))
+    share = lambda notice: common(notice) / F.greatest(F.lit(1), F.least(F.size("pairs"), F.size(notice)))
+    telling = F.exists("notices", lambda notice: (share(notice) >= LEAST_SHARED) & (common(notice) >= F.least(F.lit(LEAST_COMMON), F.size(notice))))
+    judged = (predicted(model, paragraphs).join(F.broadcast(by_family), "predicted", "left")  # a row for each family
+              .withColumn("shared", F.coalesce(F.array_max(F.transform("notices", share)), F.lit(0.0))))
+    sure = (F.col("probability") >= least) & (F.col("shared") >= LEAST_SHARED) & (cue | telling)
+    return (judged.withColumn("family", F.when(sure, F.col("predicted")).otherwise(UNKNOWN)).filter(cue | (F.col("family") != UNKNOWN))
+            .select("doc_id", "nth", "family", "probability", "shared", "paragraph"))

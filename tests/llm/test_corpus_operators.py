@@ -265,6 +265,19 @@ def test_licences_are_told_apart(spark):
     assert found == {i: f for i, f in enumerate(cases.values()) if f}
 
 
+def test_reserved_rights_and_wrapped_lines_are_found(spark):
+    cases = {"All rights reserved.": "all-rights-reserved", "Alle Rechte vorbehalten.": "all-rights-reserved", "© 2021 Jane Roe. All rights reserved.": "all-rights-reserved",
+             "of this software and associated documentation files": "MIT", "source and binary forms, with or without modification, are": "BSD-3-Clause",
+             "Ask us about licensing.": "unknown", "of the": None, "The name of the river is used in the song.": None,
+             "All the rights of way in the parish are open to any person on foot.": None, "She sold copies of the map, free of charge to any child.": None}
+    docs = spark.createDataFrame(list(enumerate(cases)), "doc_id long, text string")
+    plain = spark.createDataFrame([(0, "The children of the village walked to the river in the morning.\nNone of it was used in the book.")], "doc_id long, text string")
+    found = {r.doc_id: r.family for r in licenses.scan(docs, *licenses.train(plain)).collect()}
+    assert found == {i: f for i, f in enumerate(cases.values()) if f}
+    every = spark.createDataFrame([(i, t) for i, (_, t) in enumerate(licenses.NOTICES)], "doc_id long, text string")
+    assert {r.doc_id: r.family for r in licenses.scan(every, *licenses.train(plain)).collect()} == {i: f for i, (f, _) in enumerate(licenses.NOTICES)}
+
+
 def test_shingles_do_not_depend_on_the_batch():
     import pyarrow as pa
     texts = pa.array(ODD_TEXTS + made_texts(20))
