@@ -34,7 +34,8 @@ STEPS = 3
 CUTOFF = 8.0
 LEAST_ROWS = 100
 # Word length (log), symbols and repeated words (arcsine roots of shares): differences below these mean nothing.
-RESOLUTION = (0.05, 0.05, 0.1)
+# At 0.09, texts with 44% repeated words or more are outliers where others repeat nothing.
+RESOLUTION = (0.05, 0.05, 0.09)
 
 STATISTICS = ("x0", "x1", "x2")
 CROSS = ((0, 0), (0, 1), (0, 2), (1, 1), (1, 2), (2, 2))

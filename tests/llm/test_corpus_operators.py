@@ -181,6 +181,11 @@ def test_outliers_are_found_where_they_are_two_fifths(spark):
     assert outlier_ids(spark, clean + odd) == {r[0] for r in odd}
 
 
+def test_repetition_alone_makes_an_outlier(spark):
+    clean = [(i, 200, 1000 + i % 60, 0, 0, 40 * (i % 50 == 0), "en", "s") for i in range(300)]
+    assert outlier_ids(spark, clean + [(1000, 200, 1030, 0, 0, 96, "en", "s")]) == {1000}
+
+
 def test_mix_meets_targets(spark, docs, no_docs):
     sized = docs.select("doc_id", "source", word_count(docs["text"]).alias("size"))
     def queued(rows):
