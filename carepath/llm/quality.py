@@ -12,8 +12,9 @@ nearly half of a language and source or more.
 The cutoff lies far beyond a normal distribution's tail, since clean texts have
 heavier ones; ``RESOLUTION`` keeps a share that nearly all texts of a source
 have in common, such as no symbols at all, from making the rest outliers.
-Groups of under ``LEAST_ROWS`` documents are judged together as one; so are
-null languages and sources. Null text has no words. Repeated rows count each
+Groups of under ``LEAST_ROWS`` documents are judged by all documents of their
+language, and languages of under ``LEAST_ROWS`` together as one. Null languages
+and sources count as values. Null text has no words. Repeated rows count each
 for itself, and an empty table gives an empty result.
 """
 
@@ -116,18 +117,21 @@ def outliers(counts: DataFrame, folder: str) -> DataFrame:
 
     Intermediate estimates are kept in ``folder``, which all machines share.
     """
-    group = F.struct("lang", "source")
-    sizes = counts.groupBy(group.alias("group")).agg((F.count("*") >= LEAST_ROWS).alias("large"))
-    # Hashing the group gives the small groups' common stratum 0 and each other group its own.
-    rows = (statistics(counts).withColumn("group", F.xxhash64("lang", "source"))
-            .join(sizes.filter("large").select(F.xxhash64("group.lang", "group.source").alias("own")), F.col("group") == F.col("own"), "left")
-            .withColumn("stratum", F.coalesce("own", F.lit(0))).drop("group", "own"))
+    keyed = statistics(counts).withColumns({"own": F.xxhash64("lang", "source", F.lit("source")), "language": F.xxhash64("lang", F.lit("language"))})
+    sizes = keyed.groupBy("own", "language").agg(F.count("*").alias("n"))
+    languages = sizes.groupBy("language").agg((F.sum("n") >= LEAST_ROWS).alias("common"), (F.min("n") < LEAST_ROWS).alias("needed"))
+    stratum = F.when(F.col("n") >= LEAST_ROWS, F.col("own")).when(F.col("common"), F.col("language")).otherwise(0)
+    # A large group's documents also count for their language if a small group is judged by it.
+    strata = F.array_distinct(F.array("stratum", F.when(F.col("common") & F.col("needed"), F.col("language")).otherwise(F.col("stratum"))))
+    rows = (keyed.join(sizes.drop("language"), "own").join(languages, "language").withColumn("stratum", stratum).withColumn("strata", strata)
+            .select(*counts.columns, *STATISTICS, "stratum", "strata"))
     rows = materialize(rows, folder, "statistics")
-    start = rows.groupBy("stratum").agg(*(F.percentile_approx(x, 0.5).alias(f"m{k}") for k, x in enumerate(STATISTICS)))
+    members = rows.select(F.explode("strata").alias("stratum"), *STATISTICS)
+    start = members.groupBy("stratum").agg(*(F.percentile_approx(x, 0.5).alias(f"m{k}") for k, x in enumerate(STATISTICS)))
     estimates = start.select("*", *(F.lit(RESOLUTION[i] ** -2 if i == j else 0.0).alias(f"i{i}{j}") for i, j in CROSS))
     for step in range(STEPS):
-        near = with_distance(rows, materialize(estimates, folder, f"estimates-{step}"))
+        near = with_distance(members, materialize(estimates, folder, f"estimates-{step}"))
         core = near.groupBy("stratum").agg(F.percentile_approx("distance", CORE).alias("farthest"))
-        estimates = moments(near.join(core, "stratum").filter("distance <= farthest"))
+        estimates = moments(near.join(F.broadcast(core), "stratum").filter("distance <= farthest"))
     return (with_distance(rows, materialize(estimates, folder, "estimates"))
-            .withColumn("outlier", F.col("distance") > CUTOFF ** 2).drop("stratum", "distance", *STATISTICS))
+            .withColumn("outlier", F.col("distance") > CUTOFF ** 2).drop("stratum", "strata", "distance", *STATISTICS))

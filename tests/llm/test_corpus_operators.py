@@ -186,6 +186,14 @@ def test_repetition_alone_makes_an_outlier(spark):
     assert outlier_ids(spark, clean + [(1000, 200, 1030, 0, 0, 96, "en", "s")]) == {1000}
 
 
+def test_small_groups_are_judged_by_their_language(spark):
+    # In the small sources most texts are odd for their language: every second word is a symbol.
+    large = [(i, 200, 1000 + i % 60, 0, 0, 0, "en", "large") for i in range(300)]
+    small = [(1000 + i, 200, 1000 + i % 60, 100 * (i % 4 > 0), 0, 0, "en", f"small{i % 2}") for i in range(80)]
+    rare = [(2000 + i, 200, 1800 + i % 60, 0, 0, 0, None, "large") for i in range(20)]  # longer words, as usual in that language
+    assert outlier_ids(spark, large + small + rare) == {r[0] for r in small if r[3]}
+
+
 def test_mix_meets_targets(spark, docs, no_docs):
     sized = docs.select("doc_id", "source", word_count(docs["text"]).alias("size"))
     def queued(rows):
