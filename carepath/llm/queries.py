@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carepath.llm import licenses, mixing, near_duplicates, neighbours, packing, quality, records, sharding, token_counts, urls
+from carepath.llm import (licenses, mixing, near_duplicates, neighbours, packing, quality, records, repeats, sharding, token_counts, urls,
+                          whitening)
 from carepath.llm.words import word_count
 from carepath.sources.store import materialize, run_folder
 
@@ -15,6 +16,8 @@ SHARDS = 24
 SEQUENCE = packing.Room()
 SOURCE_WEIGHTS = (5, 2, 1)
 MODEL_CONTEXT = 512
+REPEAT_BYTES = 200
+COMPONENTS = 8
 
 URL_RULES = (("allow", "org/"), ("block", "example.org/es/"), ("block", "example.org/en/1"),
              ("allow", "com/fr/"), ("block", "com/de/"))
@@ -153,3 +156,15 @@ def scan_licenses(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Find the licences that all documents state; a row for each paragraph that speaks of one."""
     docs = table(spark, tables_dir, "documents")
     return licenses.scan(docs, *licenses.train(docs))
+
+
+def remove_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Remove every passage of 200 bytes or more that occurs again in the documents; a row for each document."""
+    cleaned = repeats.remove_repeats(table(spark, tables_dir, "documents"), REPEAT_BYTES, run_folder(spark, "repeats"))
+    return cleaned.select("doc_id", "n_bytes", (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
+                          F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def whiten_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whiten all embeddings by their 8 leading components; a row for each vector and component."""
+    return whitening.whiten(table(spark, tables_dir, "embeddings"), COMPONENTS, run_folder(spark, "whitening"))
