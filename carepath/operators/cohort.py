@@ -96,11 +96,6 @@ def with_stay_labels(flags: DataFrame, study: Study, name: str = "labels") -> Da
                         F.col(flag_col(CANCER)).alias("visit_cancer"))
 
 
-def cohort_records(flagged: DataFrame, flags: DataFrame) -> DataFrame:
-    """All retained records of the flagged stays (inner join on the stay)."""
-    return flagged.join(flags.select("visit_id"), "visit_id", "inner")
-
-
 def cohort_movements(flags: DataFrame, movements: DataFrame) -> DataFrame:
     """Each flagged stay's passages; a stay without any keeps one row of nulls."""
     return flags.join(movements, "visit_id", "left")

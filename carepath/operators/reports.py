@@ -101,8 +101,8 @@ def destination_report(stats: DataFrame, titles: Mapping[str, str]) -> DataFrame
     """Per (label, stratum): total, cancer, sex ratio, age, length of stay and length bands."""
     n = F.col("n")
     sections = [
-        ("Total (no. of stays)", [("Total", n.cast("string"))]),
-        ("With cancer (no. of stays)", [("With cancer", F.col("cancer").cast("string"))]),
+        ("Total (no. of stays)", [("", n.cast("string"))]),
+        ("With cancer (no. of stays)", [("", F.col("cancer").cast("string"))]),
         ("Gender (no. of stays)", [("Ratio (men/women)", _ratio(False))]),
         ("Age at visit (years)", [("Mean(sd)", _mean_sd("age")), ("Median[IQR]", _median_iqr("age"))]),
         ("Length of stay (days)", [("Mean(sd)", _mean_sd("los")), ("Median[IQR]", _median_iqr("los"))]),

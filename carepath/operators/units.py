@@ -3,8 +3,8 @@
 The directory lists each unit (UF) with its service (US); both codes occur
 in the facts, so every directory row becomes two dimension rows. Categories
 come from an exact department-name lookup, then per-code overrides; override
-codes unknown to the directory are appended. The result is small (bounded
-by twice the directory plus the overrides) and is broadcast to the facts.
+codes unknown to the directory are appended. The result is as small as these
+lookups and is broadcast to the facts once its rows are counted.
 """
 
 from __future__ import annotations
@@ -121,11 +121,6 @@ def build_unit_dimension(directory: DataFrame, lookup: DataFrame, overrides: Dat
             .distinct())
 
 
-def dimension_row_bound(directory_rows: int, override_rows: int) -> int:
-    """Upper bound on the dimension's rows, known before building it."""
-    return 2 * directory_rows + override_rows
-
-
 def first_row_per_code(dimension: DataFrame) -> DataFrame:
     """One dimension row per code: smallest (category, sub-category, activity, department).
 

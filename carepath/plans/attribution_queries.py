@@ -16,9 +16,9 @@ from carepath.plans.study import StudyRun
 def locate_diagnoses(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Retained records with location name and the department of the coding unit."""
     run = StudyRun(spark, tables_dir)
-    records = co.filter_diagnoses(run.wh.diagnoses, run.study.diag_types, run.study.diag_source)
+    records = co.retained_records(run.wh.diagnoses, run.study)
     return att.locate_diagnoses(records, run.concepts_b, run.dimension_b).select(
-        "visit_id", "cim10", "pmsi_start_date", "location_name", "cd_ufr", "department", "activity",
+        "visit_id", F.col("code").alias("cim10"), "pmsi_start_date", "location_name", "cd_ufr", "department", "activity",
         "category", "sub_category")
 
 

@@ -116,8 +116,14 @@ def cohort_of(run: StudyRun) -> DataFrame:
 
 
 def build_cohort(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The broad study's cohort: one row per eligible thromboembolism stay."""
-    return cohort_of(StudyRun(spark, tables_dir, BROAD))
+    """The broad study's cohort: one row per eligible thromboembolism stay.
+
+    Its retained records, located, and its unit passages are written beside it
+    as ``records`` and ``passages``, for later steps to start from.
+    """
+    run = StudyRun(spark, tables_dir, BROAD)
+    run.store_side_tables()
+    return cohort_of(run)
 
 
 def build_cohort_principal_claims(spark: SparkSession, tables_dir: str) -> DataFrame:

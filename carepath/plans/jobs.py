@@ -2,9 +2,9 @@
 
 ``extract_study`` builds the dimension and cohort of one study and writes its
 three datasets (pathway table, profile counts, first-coded counts) under
-``<root>/<study>``. The per-stay summary is computed once and shared, and the
-stored pathway table feeds the profile counts, so no part of the cohort is
-computed twice. Writing the datasets also cuts the lineage: the figures job
+``<root>/<study>``. The cohort's located records are stored once and feed all
+three, and the stored pathway table feeds the profile counts, so no part of the
+cohort is computed twice. Writing the datasets also cuts the lineage: the figures job
 starts from the stored tables.
 
 ``generate_outputs`` runs the whole sweep of one study (ten labels × two
@@ -16,6 +16,7 @@ by those keys and written partitioned by them.
 from __future__ import annotations
 
 import os
+import uuid
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,9 +30,10 @@ from carepath.plans import distribution_queries as dq
 from carepath.plans import report_queries as rq
 from carepath.plans.study import StudyRun
 from carepath.sources import store
-from carepath.sources.tables import CatalogWarehouse
+from carepath.sources.tables import CatalogWarehouse, table_path
 from carepath.spec import BROAD, NARROW, Study
 
+NAMED_TABLES = ("patients", "visits", "movements", "diagnoses", "concepts")
 DRILLDOWNS = ("SURGERY", "INTERNAL MEDICINE")
 
 
@@ -54,7 +56,7 @@ def extract_studies_from_catalog(spark: SparkSession, tables_dir: str, names: Ma
     ``tables_dir``. A missing table or column fails before anything is written.
     """
     warehouse = CatalogWarehouse(spark, tables_dir, names)
-    stays = [extract_study(StudyRun(spark, tables_dir, study, materialize=True, warehouse=warehouse), root)
+    stays = [extract_study(StudyRun(spark, tables_dir, study, warehouse=warehouse), root)
              .select(F.lit(study.name).alias("study"), "*") for study in (BROAD, NARROW)]
     return stays[0].unionByName(stays[1])
 
@@ -184,7 +186,7 @@ def read_links(spark: SparkSession, study_dir: str) -> DataFrame:
 # -- named queries --------------------------------------------------------
 
 def extract_broad(spark: SparkSession, tables_dir: str, root: str) -> DataFrame:
-    return extract_study(StudyRun(spark, tables_dir, BROAD, materialize=True), root)
+    return extract_study(StudyRun(spark, tables_dir, BROAD), root)
 
 
 def extract_study_datasets(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -212,23 +214,52 @@ def generate_study_outputs(spark: SparkSession, tables_dir: str) -> DataFrame:
     return generate_outputs(StoredStudy(spark, root, BROAD), os.path.join(root, "outputs"))
 
 
-def publish_department_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+def publish_departments(run: StudyRun, root: str) -> DataFrame:
     """Department distributions of every label and admission mode, emergency departments kept.
 
-    Exported as CSV for all departments, for surgery and for internal medicine,
-    a file for each label and admission mode.
+    Exported as CSV under ``root`` for all departments, for surgery and for
+    internal medicine, a file for each label and admission mode. A rerun with
+    the same ``root`` replaces the files.
     """
-    run = StudyRun(spark, tables_dir, BROAD, materialize=True)
     keys = ("label", "admission")
-    dist = store.published_table(sweep_distributions(dq.profile_counts(run), BROAD.label_names, remove_emergency=False),
-                                 "departments", keys)
+    dist = store.published_table(sweep_distributions(dq.profile_counts(run), run.study.label_names, remove_emergency=False),
+                                 os.path.join(root, "departments", "all"), keys)
     for category in DRILLDOWNS:
         store.export_csv(dist.filter(F.col("category") == category),
-                         os.path.join(store.run_folder(spark, "departments"), category.replace(" ", "_").lower()), keys)
+                         os.path.join(root, "departments", category.replace(" ", "_").lower()), keys)
     return dist
 
 
+def publish_department_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publish the broad study's department distributions among the session's outputs."""
+    return publish_departments(StudyRun(spark, tables_dir), store.session_outputs(spark, tables_dir))
+
+
+def publish_first_coded(run: StudyRun, root: str) -> DataFrame:
+    """Departments where the condition was first coded, with shares.
+
+    Exported under ``root`` as a CSV for each admission mode and table; a rerun
+    with the same ``root`` replaces them.
+    """
+    return store.published_table(dq.first_coded_tables(run, DRILLDOWNS), os.path.join(root, "first_coded"), ("admission", "table_name"))
+
+
 def publish_first_coded_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Departments where thromboembolism was first coded, with shares; a CSV for each admission mode and table."""
-    return store.published_table(dq.first_coded_tables(StudyRun(spark, tables_dir), DRILLDOWNS), "first-coded",
-                                 ("admission", "table_name"))
+    """Publish where thromboembolism was first coded among the session's outputs."""
+    return publish_first_coded(StudyRun(spark, tables_dir), store.session_outputs(spark, tables_dir))
+
+
+def run_studies_from_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Extract both studies from tables found by name.
+
+    The warehouse's files are registered in a database of their own, which is
+    dropped when the studies are stored; the files stay.
+    """
+    root, database = store.run_folder(spark, "catalog"), f"warehouse_{uuid.uuid4().hex[:12]}"
+    spark.sql(f"CREATE DATABASE {database} LOCATION '{root}/database'")
+    try:
+        for name in NAMED_TABLES:
+            spark.catalog.createTable(f"{database}.{name}", table_path(tables_dir, name), "parquet")
+        return extract_studies_from_catalog(spark, tables_dir, {name: f"{database}.{name}" for name in NAMED_TABLES}, root)
+    finally:
+        spark.sql(f"DROP DATABASE {database} CASCADE")

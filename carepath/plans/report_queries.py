@@ -8,7 +8,7 @@ Three populations feed the reports, all taken from the stay table:
 * by destination: the flagship flow population, stratified by the
   department reached after emergency, labels judged on emergency coding.
 
-The report queries also export their table as CSV, under the shared folder.
+The report queries also export their table as CSV under the shared folder; a rerun replaces it.
 """
 
 from __future__ import annotations
@@ -22,7 +22,7 @@ from carepath.operators import reports as rp
 from carepath.operators import stats as st
 from carepath.plans.pathway_queries import stay_strata
 from carepath.plans.study import StudyRun
-from carepath.sources.store import published_table
+from carepath.sources.store import published_table, session_outputs
 
 EMERGENCY_LABELS = ("VTE", "PE", "DVT_lower_limb", "DVT_other_location")
 DETAILED_LABELS = ("VTE", "PE", "DVT", "DVT_without_superficial", "DVT_lower_limb",
@@ -136,21 +136,25 @@ def report_by_destination_of(run: StudyRun) -> DataFrame:
     return out.select("label", "section", "item", "stratum", "cell")
 
 
+def _published(report: DataFrame, tables_dir: str, name: str) -> DataFrame:
+    return published_table(report, f"{session_outputs(report.sparkSession, tables_dir)}/{name}")
+
+
 def report_emergency(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Descriptive table of emergency inpatients, four labels judged on emergency coding."""
-    return published_table(report_emergency_of(StudyRun(spark, tables_dir)), "report_emergency")
+    return _published(report_emergency_of(StudyRun(spark, tables_dir)), tables_dir, "report_emergency")
 
 
 def report_emergency_detailed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The emergency report with nine label columns."""
-    return published_table(report_emergency_detailed_of(StudyRun(spark, tables_dir)), "report_emergency_detailed")
+    return _published(report_emergency_detailed_of(StudyRun(spark, tables_dir)), tables_dir, "report_emergency_detailed")
 
 
 def report_all_inpatients(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Descriptive table of all inpatients, five labels judged on any coding."""
-    return published_table(report_all_inpatients_of(StudyRun(spark, tables_dir)), "report_all_inpatients")
+    return _published(report_all_inpatients_of(StudyRun(spark, tables_dir)), tables_dir, "report_all_inpatients")
 
 
 def report_by_destination(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Descriptive table of emergency-coded inpatients per destination after emergency."""
-    return published_table(report_by_destination_of(StudyRun(spark, tables_dir)), "report_by_destination")
+    return _published(report_by_destination_of(StudyRun(spark, tables_dir)), tables_dir, "report_by_destination")

@@ -1,6 +1,6 @@
 WITH {{dimension}},
 r AS (
-  SELECT encounter_num AS visit_id, concept_cd AS cim10, start_date AS pmsi_start_date, location_cd,
+  SELECT encounter_num AS visit_id, CASE WHEN instr(concept_cd, ':') > 0 THEN split_part(concept_cd, ':', 2) END AS cim10, start_date AS pmsi_start_date, location_cd,
          CASE WHEN instr(location_cd, ':') > 0 THEN split_part(location_cd, ':', 2) END AS cd_ufr
   FROM diagnoses WHERE tval_char IN ('DP', 'DR', 'DAS')
 )

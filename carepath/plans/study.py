@@ -40,15 +40,17 @@ STAY_COLUMNS = ("visit_id", "patient_id", "labels_any", "labels_emergency", "lab
 class StudyRun:
     """Derived tables of ``study`` over the warehouse folder ``tables_dir``.
 
-    With ``materialize`` the per-stay summary, which several branches read, is
-    written as Parquet to a fresh folder under the cluster's shared folder and
-    read back. Jobs that own their actions do so; lazy queries leave it to
-    Spark's exchange reuse, so that each of them reads the tables as they are.
-    ``warehouse`` replaces the folder as the source of the tables.
+    What several branches read is written as Parquet to a fresh folder under the
+    cluster's shared folder the first time it is needed, and read back: the unit
+    dimension, the cohort, its located diagnosis records and its unit passages.
+    So the diagnoses are read once to find the cohort and once to locate its
+    records, whatever is derived from them. Without ``materialize`` everything
+    stays one lazy plan. ``warehouse`` replaces the folder as the source of the
+    tables.
     """
 
     def __init__(self, spark: SparkSession, tables_dir: str, study: Study = BROAD,
-                 materialize: bool = False, warehouse: Warehouse | None = None):
+                 materialize: bool = True, warehouse: Warehouse | None = None):
         self.spark = spark
         self.study = study
         self.wh = warehouse or Warehouse(spark, tables_dir)
@@ -59,14 +61,13 @@ class StudyRun:
         return store.run_folder(self.spark, f"study-{self.study.name}")
 
     def _shared(self, df: DataFrame, name: str) -> DataFrame:
-        """Write an intermediate used by several branches once and read it back, if asked to.
-
-        The per-stay summary feeds the stay table, the passage semi-join and
-        the department tables; without it the largest table (diagnoses)
-        would be scanned and aggregated once per branch.
-        """
+        """An intermediate that several branches use, written once and read back unless all is to stay lazy."""
         return store.materialize(df, self.work_folder, name) if self.materialize else df
 
+    def store_side_tables(self) -> tuple[DataFrame, DataFrame]:
+        """Write the cohort's located records and its unit passages to ``work_folder``; later steps read them there."""
+        return self.located_records, self.cohort_movements
+
     # -- lookups -----------------------------------------------------------
     @cached_property
     def dimension(self) -> DataFrame:
@@ -74,16 +75,12 @@ class StudyRun:
         lookup = bounded_broadcast(wh.department_lookup, wh.row_count("department_category"))
         overrides = bounded_broadcast(wh.unit_overrides, wh.row_count("unit_overrides"))
         small_directory = wh.row_count("unit_directory") <= MAX_BROADCAST_ROWS
-        return un.build_unit_dimension(wh.unit_directory, lookup, overrides, small_directory)
+        return self._shared(un.build_unit_dimension(wh.unit_directory, lookup, overrides, small_directory), "dimension")
 
     @cached_property
-    def dimension_bound(self) -> int:
-        return un.dimension_row_bound(self.wh.row_count("unit_directory"),
-                                      self.wh.row_count("unit_overrides"))
-
-    @property
     def dimension_b(self) -> DataFrame:
-        return bounded_broadcast(self.dimension, self.dimension_bound)
+        """The dimension, broadcast if its rows, which are counted, are few enough."""
+        return bounded_broadcast(self.dimension, self.dimension.count())
 
     @property
     def concepts_b(self) -> DataFrame:
@@ -114,37 +111,22 @@ class StudyRun:
         located = att.locate_diagnoses(self.flagged_records, self.concepts_b, self.dimension_b)
         return att.flag_emergency_coded(located, self.study)
 
-    @cached_property
-    def eligible_located_records(self) -> DataFrame:
-        """Retained records of eligible stays, located, with emergency flags."""
-        kept = self.flagged_records.join(self.eligible.select("visit_id"), "visit_id", "left_semi")
-        located = att.locate_diagnoses(kept, self.concepts_b, self.dimension_b)
-        return att.flag_emergency_coded(located, self.study)
-
-    @cached_property
-    def cohort_summary(self) -> DataFrame:
-        """Per cohort stay: set, cancer, emergency and first-record flags (one aggregation)."""
-        s = self.study
-        summary = att.stay_record_summary(self.eligible_located_records, s)
-        return self._shared(summary.filter(F.col(flag_col(s.index_set)) == 1), "cohort_summary")
-
     @cached_property
     def cohort(self) -> DataFrame:
         """Eligible stays with an index-set record: visit_id, patient_id, stay flags."""
-        s = self.study
-        flags = self.cohort_summary.select("visit_id", *[flag_col(n) for n in list(s.set_names) + ["cancer"]])
-        return flags.join(self.eligible.select("visit_id", "patient_id"), "visit_id", "inner")
+        return self._shared(self.all_stay_flags.join(self.eligible.select("visit_id", "patient_id"), "visit_id", "inner"), "cohort")
 
     @cached_property
-    def cohort_records(self) -> DataFrame:
-        """Retained records of cohort stays."""
-        return co.cohort_records(self.flagged_records, self.cohort_summary)
+    def located_records(self) -> DataFrame:
+        """Retained records of cohort stays with location name and unit attributes, and emergency flags."""
+        kept = self.flagged_records.join(self.cohort.select("visit_id"), "visit_id", "left_semi")
+        located = att.locate_diagnoses(kept, self.concepts_b, self.dimension_b)
+        return self._shared(att.flag_emergency_coded(located, self.study), "records")
 
     @cached_property
-    def located_records(self) -> DataFrame:
-        """Cohort records with location name and unit attributes, and emergency flags."""
-        return self.eligible_located_records.join(self.cohort_summary.select("visit_id"), "visit_id",
-                                                  "left_semi")
+    def cohort_summary(self) -> DataFrame:
+        """Per cohort stay: set, cancer, emergency and first-record flags (one aggregation)."""
+        return att.stay_record_summary(self.located_records, self.study)
 
     @cached_property
     def emergency_flags(self) -> DataFrame:
@@ -155,7 +137,7 @@ class StudyRun:
     @cached_property
     def cohort_movements(self) -> DataFrame:
         """Passages of cohort stays (raw), semi-joined early."""
-        return self.wh.movements.join(self.cohort_summary.select("visit_id"), "visit_id", "left_semi")
+        return self._shared(self.wh.movements.join(self.cohort.select("visit_id"), "visit_id", "left_semi"), "passages")
 
     @cached_property
     def located_movements(self) -> DataFrame:

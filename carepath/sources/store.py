@@ -15,6 +15,7 @@ import tempfile
 import time
 import uuid
 from collections.abc import Sequence
+from zlib import crc32
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -73,14 +74,18 @@ def export_csv(df: DataFrame, path: str, by: Sequence[str] = ()) -> str:
     return path
 
 
-def published_table(df: DataFrame, purpose: str, by: Sequence[str] = ()) -> DataFrame:
-    """Compute a small result once, export it as CSV to a fresh run folder and return it."""
-    folder = run_folder(df.sparkSession, purpose)
-    stored = materialize(df, folder, "table")
-    export_csv(stored, os.path.join(folder, "csv"), by)
+def published_table(df: DataFrame, path: str, by: Sequence[str] = ()) -> DataFrame:
+    """Compute a small result once, export it as CSV to ``path``, replacing an earlier export, and return it."""
+    stored = materialize(df, run_folder(df.sparkSession, "published"), "table")
+    export_csv(stored, path, by)
     return stored
 
 
+def session_outputs(spark: SparkSession, tables_dir: str) -> str:
+    """Where this session exports the tables of one warehouse; each rerun replaces them."""
+    return os.path.join(shared_folder(spark), "carepath-outputs", f"{os.path.basename(tables_dir.rstrip('/'))}-{crc32(tables_dir.encode()):08x}")
+
+
 def read_exported_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read an export back as text columns (empty fields become null)."""
     return (spark.read.option("header", "true")

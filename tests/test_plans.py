@@ -23,7 +23,8 @@ def test_no_python_or_cartesian(spark, name):
 
 
 def test_diagnosis_filter_reaches_the_scan(spark):
-    plan = _plan(query("build_cohort")(spark, data_dir("sf0.001")))
+    from carepath.plans.study import StudyRun
+    plan = _plan(StudyRun(spark, data_dir("sf0.001"), materialize=False).cohort)
     assert "PushedFilters: [In(tval_char" in plan or "PushedFilters: [IsNotNull(tval_char), In(tval_char" in plan
 
 
@@ -44,3 +45,17 @@ def test_passages_shuffle_once_by_stay(spark):
     # the per-unit dedup and the per-stay steps reuse the stay partitioning of the semi-join
     assert not [s for s in shuffles if "cd_ufr" in s and ("visit_id" in s or "encounter_num" in s)]
     assert sum("hashpartitioning(encounter_num" in s for s in shuffles) == 1
+
+
+def test_diagnoses_are_located_once(spark, monkeypatch):
+    """All that is derived from the cohort's records reads them as stored: none of it goes back to the diagnoses."""
+    from carepath.plans.distribution_queries import profile_counts
+    from carepath.plans.study import StudyRun
+    written = []
+    run = StudyRun(spark, data_dir("sf0.001"))
+    share = run._shared
+    monkeypatch.setattr(run, "_shared", lambda df, name: written.append((name, _plan(df))) or share(df, name))
+    for derived in (profile_counts(run), run.first_coded, run.stays):
+        assert "diagnoses.parquet" not in _plan(derived)
+    readers = [name for name, plan in written if "diagnoses.parquet" in plan]
+    assert readers == ["cohort", "records"]

@@ -68,9 +68,9 @@ def test_destination_report_strata(spark, tables):
     for stratum, ids in strata.items():
         for label, title in TITLES.items():
             members = [stays[i] for i in ids if label in stays[i].labels_emergency]
-            assert got[(title, "Total (no. of stays)", "Total", stratum)] == str(len(members))
+            assert got[(title, "Total (no. of stays)", "", stratum)] == str(len(members))
             cancer = sum(s.visit_cancer == 1 for s in members)
-            assert got[(title, "With cancer (no. of stays)", "With cancer", stratum)] == str(cancer)
+            assert got[(title, "With cancer (no. of stays)", "", stratum)] == str(cancer)
             if members:
                 short = sum(s.length_of_stay is not None and s.length_of_stay < 1 for s in members)
                 assert got[(title, "Length of stay (no. of stays)", "<24h(%)", stratum)] == \
