@@ -14,7 +14,8 @@ import os
 import tempfile
 import time
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from zlib import crc32
 
 from pyspark.sql import DataFrame, SparkSession
@@ -118,9 +119,26 @@ def is_local_master(master: str) -> bool:
     return master == "local" or master.startswith("local[")
 
 
+_run_folders: list[str] = []  # those named in this process
+
+
 def run_folder(spark: SparkSession, purpose: str) -> str:
     """A fresh folder under the shared folder for one job run."""
-    return os.path.join(shared_folder(spark), "carepath-runs", f"{purpose}-{uuid.uuid4().hex[:12]}")
+    _run_folders.append(os.path.join(shared_folder(spark), "carepath-runs", f"{purpose}-{uuid.uuid4().hex[:12]}"))
+    return _run_folders[-1]
+
+
+@contextmanager
+def temporary_run_folders(spark: SparkSession) -> Iterator[None]:
+    """Delete the run folders that are made inside the block when it ends."""
+    held = len(_run_folders)
+    try:
+        yield
+    finally:
+        for folder in _run_folders[held:]:
+            path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+            path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+        del _run_folders[held:]
 
 
 def materialize(df: DataFrame, folder: str, name: str) -> DataFrame:
