@@ -97,11 +97,11 @@ def inverse() -> dict[str, Column]:
     return {f"i{i}{j}": minor(i, j) / determinant for i, j in CROSS}
 
 
-def with_distance(rows: DataFrame, estimates: DataFrame) -> DataFrame:
-    """Add ``distance``, squared, from the estimate of the row's ``stratum``."""
+def with_distance(rows: DataFrame, estimates: DataFrame, by: str = "stratum") -> DataFrame:
+    """Add ``distance``, squared, from the estimate for the row's ``by``."""
     away = [F.col(x) - F.col(f"m{k}") for k, x in enumerate(STATISTICS)]
     distance = sum(((1 if i == j else 2) * F.col(f"i{i}{j}") * away[i] * away[j] for i, j in CROSS), F.lit(0.0))
-    return rows.join(estimates, "stratum").withColumn("distance", distance).select(*rows.columns, "distance")
+    return rows.join(estimates, by).withColumn("distance", distance).select(*rows.columns, "distance")
 
 
 def moments(rows: DataFrame) -> DataFrame:
@@ -123,15 +123,15 @@ def outliers(counts: DataFrame, folder: str) -> DataFrame:
     stratum = F.when(F.col("n") >= LEAST_ROWS, F.col("own")).when(F.col("common"), F.col("language")).otherwise(0)
     # A large group's documents also count for their language if a small group is judged by it.
     strata = F.array_distinct(F.array("stratum", F.when(F.col("common") & F.col("needed"), F.col("language")).otherwise(F.col("stratum"))))
-    rows = (keyed.join(sizes.drop("language"), "own").join(languages, "language").withColumn("stratum", stratum).withColumn("strata", strata)
-            .select(*counts.columns, *STATISTICS, "stratum", "strata"))
-    rows = materialize(rows, folder, "statistics")
-    members = rows.select(F.explode("strata").alias("stratum"), *STATISTICS)
+    groups = materialize(sizes.join(languages, "language").withColumn("stratum", stratum).select("own", "stratum", strata.alias("strata")), folder, "groups")
+    members = keyed.select("own", *STATISTICS).join(groups.select("own", F.explode("strata").alias("stratum")), "own").drop("own")
+    members = materialize(members, folder, "statistics")
     start = members.groupBy("stratum").agg(*(F.percentile_approx(x, 0.5).alias(f"m{k}") for k, x in enumerate(STATISTICS)))
     estimates = start.select("*", *(F.lit(RESOLUTION[i] ** -2 if i == j else 0.0).alias(f"i{i}{j}") for i, j in CROSS))
     for step in range(STEPS):
         near = with_distance(members, materialize(estimates, folder, f"estimates-{step}"))
         core = near.groupBy("stratum").agg(F.percentile_approx("distance", CORE).alias("farthest"))
-        estimates = moments(near.join(F.broadcast(core), "stratum").filter("distance <= farthest"))
-    return (with_distance(rows, materialize(estimates, folder, "estimates"))
-            .withColumn("outlier", F.col("distance") > CUTOFF ** 2).drop("stratum", "strata", "distance", *STATISTICS))
+        estimates = moments(near.join(core, "stratum").filter("distance <= farthest"))
+    # Only the estimates travel to the rows, which may carry whole texts.
+    own = materialize(groups.select("own", "stratum").join(estimates, "stratum").drop("stratum"), folder, "estimates")
+    return with_distance(keyed, own, "own").withColumn("outlier", F.col("distance") > CUTOFF ** 2).select(*counts.columns, "outlier")

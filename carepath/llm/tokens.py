@@ -21,7 +21,7 @@ from collections.abc import Callable, Iterable, Iterator
 import numpy as np
 
 BATCH_BYTES = 1 << 18
-CACHED_PIECES = 1_000_000
+CACHED_CHARACTERS = 1 << 25
 
 # Python's \s holds these four separators; Unicode's white space doesn't.
 _SEPARATORS = "\x1c\x1d\x1e\x1f"
@@ -37,8 +37,11 @@ def byte_pieces(text: str) -> list[str]:
 
 
 def word_pieces(text: str) -> list[str]:
-    """What white space parts, in lower case where the text is plain ASCII."""
-    return [text] if has_separator(text) else (text.lower() if text.isascii() else text).split()
+    """What white space parts, in lower case where the text is plain ASCII.
+
+    A text with "<" keeps its case: special tokens begin with it and are told apart by case.
+    """
+    return [text] if has_separator(text) else (text.lower() if text.isascii() and "<" not in text else text).split()
 
 
 def balanced(pieces: Iterable[str], size: int = BATCH_BYTES) -> Iterator[list[str]]:
@@ -63,6 +66,7 @@ class Encoder:
 
         self.tokenizer, self.pieces, self.value = Tokenizer.from_file(path), pieces, value
         self.known: dict[str, object] = {}
+        self.held = 0  # characters of the known pieces, with a few more for each
 
     def learn(self, new: Iterable[str]) -> None:
         for batch in balanced(new):
@@ -72,9 +76,12 @@ class Encoder:
     def __call__(self, texts: list[str | None]) -> Iterator[Iterator]:
         """For each text the values of its pieces."""
         split = [self.pieces(t) if t else [] for t in texts]
-        if len(self.known) > CACHED_PIECES:
+        if self.held > CACHED_CHARACTERS:
             self.known.clear()
-        self.learn(set().union(*split).difference(self.known))
+            self.held = 0
+        new = set().union(*split).difference(self.known)
+        self.held += sum(map(len, new)) + 16 * len(new)
+        self.learn(new)
         return (map(self.known.__getitem__, s) for s in split)
 
 

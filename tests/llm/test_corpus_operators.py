@@ -19,7 +19,7 @@ from carepath.sources.store import run_folder
 WORD = re.compile(r"[^ \t-\r]+")
 # Made-up texts: null, empty, blank, one word, odd spaces, separators, accents, contractions and special tokens.
 ODD_TEXTS = [None, "", " \n\t ", "word", "a b\x0bc\r\nd", "x\x1cy\x85z\u00a0q \u2003 w", "É\u0301t\u00e9 DON'T can't!! 12,5 3.x. a_b.", "İSTANBUL Straße. Σας",
-             "end<|endoftext|> of <|startoftext|>", "one.two, three , four.", "日本語 テキスト。 emoji 👩‍👩‍👧 x", "long " * 5000]
+             "end<|endoftext|> of <|startoftext|>", "<|ENDOFTEXT|> Of <|StartOfText|>", "one.two, three , four.", "日本語 テキスト。 emoji 👩‍👩‍👧 x", "long " * 5000]
 SCHEMA = "doc_id long, text string, lang string, source string"
 
 
