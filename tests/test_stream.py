@@ -36,3 +36,22 @@ def test_stream_matches_batch_across_restart(spark):
             q.awaitTermination()
             assert _rows(cr.read_stay_flags(spark, table)) == before
     assert _rows(cr.read_stay_flags(spark, table)) == _rows(cohort_stay_flags(spark, src_dir))
+
+
+def test_merged_table_has_one_row_per_stay_and_survives_a_replay(spark, tmp_path):
+    """Two stays change over five batches, merged after every second one; the fourth is replayed."""
+    table, names = str(tmp_path / "flags"), [f"f_{n}" for n in cr._flags(cr.BROAD)]
+    def batch(*stays):
+        rows = [(visit, *(int(n in flags) for n in names)) for visit, flags in stays]
+        return spark.createDataFrame(rows, "visit_id long, " + ", ".join(f"{n} int" for n in names))
+    write = cr.upsert_batch(table, merge_every=2)
+    batches = [batch((1, {"f_VTE"})), batch((1, {"f_VTE", "f_PE"}), (2, {"f_VTE"}), (3, {"f_cancer"})), batch((2, {"f_VTE", "f_cancer"})),
+               batch((1, {"f_VTE", "f_PE", "f_cancer"})), batch()]
+    for nth, rows in enumerate(batches):
+        write(rows, nth)
+    expected = [(1, ("VTE", "PE"), 1), (2, ("VTE",), 1)]
+    assert _rows(cr.read_stay_flags(spark, table)) == expected
+    whole = lambda: spark.read.parquet(f"{table}/whole/batch_id=3").select("visit_id").collect()
+    assert sorted(r[0] for r in whole()) == [1, 2]
+    write(batches[3], 3)
+    assert _rows(cr.read_stay_flags(spark, table)) == expected and len(whole()) == 2
