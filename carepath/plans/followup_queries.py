@@ -1,4 +1,4 @@
-"""Named queries about patients beyond one stay: readmissions and the time without them."""
+"""Named queries about patients beyond one stay: readmissions, the time without them, and patients to compare with."""
 
 from __future__ import annotations
 
@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from carepath.functions.codes import flag_col, labels_from_flags
 from carepath.functions.times import DAY_MICROS, micros
 from carepath.operators import cohort as co
-from carepath.operators import followup
+from carepath.operators import followup, matching
 from carepath.operators.labels import final_labels
 from carepath.plans.study import StudyRun
 
@@ -51,3 +51,17 @@ def readmission_free_survival(spark: SparkSession, tables_dir: str) -> DataFrame
              .select(F.explode("labels").alias("label"), F.floor(until / DAY_MICROS).cast("int").alias("day"),
                      F.col("next_visit_id").isNotNull().cast("int").alias("event")))
     return followup.survival_curves(times.filter(F.col("label").isin(*CURVE_LABELS)))
+
+
+def matched_controls(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A comparison group: up to two stays of patients without thromboembolism for each inpatient cohort stay.
+
+    Controls are eligible inpatient stays of patients none of whose stays has a
+    record of the condition. They share the case's sex, entry mode and age in years.
+    """
+    run = StudyRun(spark, tables_dir)
+    affected = run.visits.join(run.all_stay_flags.select("visit_id"), "visit_id", "left_semi").select("patient_id").distinct()
+    profiles = (co.visit_demographics(co.filter_visit_type(run.eligible), run.wh.patients)
+                .select("visit_id", "patient_id", "gender", "mode_entree", F.floor("age").cast("int").alias("age_years")))
+    return matching.match_controls(profiles.join(run.cohort.select("visit_id"), "visit_id", "left_semi"),
+                                   profiles.join(affected, "patient_id", "left_anti"), ("gender", "mode_entree", "age_years"))

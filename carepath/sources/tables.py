@@ -141,6 +141,11 @@ class Warehouse:
             self._raw[name] = read_table(self.spark, self.tables_dir, name)
         return self._raw[name]
 
+    def replace(self, name: str, table: DataFrame) -> None:
+        """Take a table from ``table``, which has its raw columns, instead of the folder."""
+        require_columns(name, table, RAW_SCHEMAS[name].fieldNames())
+        self._raw[name] = table
+
     def row_count(self, name: str) -> int:
         """Row count of a lookup table, used to bound what gets broadcast.
 
