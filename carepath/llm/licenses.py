@@ -6,10 +6,14 @@ can be a notice or a line of one. The classifier is a multinomial logistic
 regression on hashed word pairs and single words, kept sparse by an L1 penalty.
 It learns the families of ``NOTICES`` from the notices, from copies with every
 second or third word left out and from single lines of them, and the class
-``unknown`` from ``OTHERS`` and from a sample of at most ``SAMPLE`` plain corpus
-paragraphs. The least probability to accept a family is calibrated on damaged
-copies held out from training. A prediction then stands only if the paragraph
-shares enough word pairs with one of its family's notices.
+``unknown`` from ``OTHERS`` and from at most ``SAMPLE`` plain paragraphs of as
+many documents. The least probability to accept a family is calibrated on damaged
+copies held out from training. Since licences share most of their words, a
+prediction then stands only if the paragraph names the family (``NAMES``) and no
+other version of it, or shares enough word pairs with one of the family's notices
+that work without a name. So "GNU Lesser General Public License" is no GPL, and
+a licence that the model has never seen is ``unknown``. A name without a version
+stands for the family's version.
 
 Null and empty texts have no licence. A text with several licences gets a row
 for each. Repeated rows are scanned each for itself. An empty table gives an
@@ -35,8 +39,31 @@ LEAST_COMMON = 3  # word pairs, or all of a shorter notice; fewer, such as "of t
 LINE_WORDS = 8
 CUE = r"(?i)licen[cs]|lizenz|copyright|©|rights reserved|\bSPDX\b|\bwarranty\b|public domain|permission is hereby|redistribution and use|\bCC[ -](BY|0)"
 
+# How a family is named, in the form of ``plain_name``, and its version. Longer names, such as "cc by nc", are other licences.
+NAMES = (
+    ("MIT", "mit(?! 0)|expat", None),
+    ("Apache-2.0", "apache", "2"),
+    ("GPL-3.0", "gnu general public|(?<!lesser |library |affero )gpl", "3"),
+    ("BSD-3-Clause", "bsd 3 clause|3 clause bsd|(?:new|modified|revised) bsd", None),
+    ("MPL-2.0", "mozilla public|mpl", "2"),
+    ("CC-BY-4.0", "cc by|creative commons attribution", "4"),
+    ("CC-BY-SA-4.0", "cc by sa|creative commons attribution share ?alike", "4"),
+    ("CC-BY-NC-4.0", "cc by nc|creative commons attribution non ?commercial", "4"),
+    ("CC0-1.0", "cc0|cc zero", "1"),
+)
+LONGER = "nc|nd|sa|non ?commercial|no ?derivatives|no ?derivs|share ?alike|non|no"
+
 # Short notices as authors put them into texts, by family.
 NOTICES = (
+    ("MIT", "MIT License"),
+    ("MIT", "SPDX-License-Identifier: MIT"),
+    ("Apache-2.0", "Apache License 2.0"),
+    ("Apache-2.0", "SPDX-License-Identifier: Apache-2.0"),
+    ("GPL-3.0", "GNU GPL version 3"),
+    ("GPL-3.0", "Released under the GPLv3 license."),
+    ("GPL-3.0", "SPDX-License-Identifier: GPL-3.0-or-later"),
+    ("BSD-3-Clause", "SPDX-License-Identifier: BSD-3-Clause"),
+    ("MPL-2.0", "SPDX-License-Identifier: MPL-2.0"),
     ("MIT", "Released under the MIT License."),
     ("MIT", "This project is licensed under the terms of the MIT license."),
     ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files"),
@@ -77,6 +104,25 @@ def paragraph_words(text: Column) -> Column:
     return F.filter(F.split(F.lower(text), r"[^\p{L}\p{N}.-]+|[.-]+(?![\p{L}\p{N}])"), lambda w: w != "")
 
 
+def plain_name(text: Column) -> Column:
+    """Lower-case words between single spaces, without "license" and "the"; versions lose a final ".0" and stand alone."""
+    spaced = F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}.]+|\.(?!\p{N})", " ")
+    apart = F.regexp_replace(spaced, r"(?<=\p{L})v\.?(?=\d)|\b(?:version|v)\b\.?", " version ")
+    apart = F.regexp_replace(F.regexp_replace(apart, r"(?<=\d)\.0\b", ""), r"\b(?:licen[cs]e|the)\b", " ")
+    return F.regexp_replace(F.concat(F.lit(" "), apart, F.lit(" ")), " +", " ")
+
+
+def names_family(family: Column, text: Column) -> Column:
+    """True if the text names the licence family and states no other version."""
+    plain, named = plain_name(text), F.lit(False)
+    for name, pattern, version in NAMES:
+        found = F.rlike(plain, F.lit(f" (?:{pattern})(?! (?:{LONGER}) ) "))
+        if version:
+            found = found & ~F.rlike(plain, F.lit(rf" (?:version|{pattern}) (?!{version} )\d"))
+        named = F.when(family == name, found).otherwise(named)
+    return named
+
+
 def word_pairs(words: str) -> Column:
     return F.array_distinct(F.filter(F.transform(words, lambda w, i: F.concat_ws(" ", w, F.get(words, i + 1))), lambda p: F.contains(p, F.lit(" "))))
 
@@ -118,8 +164,12 @@ def train(docs: DataFrame) -> tuple[PipelineModel, float]:
     spark = docs.sparkSession
     known = notices(spark)
     others = spark.createDataFrame([(UNKNOWN, t) for t in OTHERS], "family string, paragraph string")
-    plain = (docs.select(F.lit(UNKNOWN).alias("family"), F.explode(F.split("text", "\n")).alias("paragraph"))
-             .filter((F.length("paragraph") > 20) & ~F.rlike("paragraph", F.lit(CUE))).limit(SAMPLE))
+    # Chosen by hash, so that a rerun learns from the same paragraphs; only ids are sorted.
+    chosen = docs.select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(SAMPLE)
+    plain = (docs.join(F.broadcast(chosen), "doc_id", "left_semi")
+             .select(F.lit(UNKNOWN).alias("family"), F.explode(F.split("text", "\n")).alias("paragraph"))
+             .filter((F.length("paragraph") > 20) & ~F.rlike("paragraph", F.lit(CUE)))
+             .orderBy(F.xxhash64("paragraph"), "paragraph").limit(SAMPLE))
     examples = known.unionByName(damaged(known, (3, 5))).unionByName(lines(known)).unionByName(others).unionByName(damaged(others, (5,))).unionByName(plain)
     stages = [HashingTF(inputCol="terms", outputCol="features", numFeatures=FEATURES, binary=True),
               StringIndexer(inputCol="family", outputCol="label", handleInvalid="keep"),
@@ -140,7 +190,7 @@ def predicted(model: PipelineModel, paragraphs: DataFrame) -> DataFrame:
 
 
 def scan(docs: DataFrame, model: PipelineModel, least: float) -> DataFrame:
-    """``doc_id``, ``family``, ``probability`` and ``shared`` (share of word pairs) of each licence found in a text.
+    """``doc_id``, ``family``, ``probability`` and ``shared`` (share of word pairs with nameless notices) of each licence found in a text.
 
     Families of paragraphs with a cue that are none of the known ones are ``unknown``.
     """
@@ -150,12 +200,15 @@ def scan(docs: DataFrame, model: PipelineModel, least: float) -> DataFrame:
     paragraphs = (docs.select("doc_id", F.posexplode(worded).alias("nth", "found")).select("doc_id", "nth", "found.*")
                   .filter(cue | F.arrays_overlap(word_pairs("words"), notice_pairs(docs.sparkSession)))
                   .withColumn("pairs", word_pairs("words")).withColumn("terms", F.concat("words", "pairs")))
-    by_family = featured(notices(docs.sparkSession)).groupBy(F.col("family").alias("predicted")).agg(F.collect_list("pairs").alias("notices"))
+    # Notices with a name differ from other licences' by the name alone, so their other words confirm nothing.
+    nameless = featured(notices(docs.sparkSession)).withColumn("pairs", F.when(~names_family(F.col("family"), F.col("paragraph")), F.col("pairs")))
+    by_family = nameless.groupBy(F.col("family").alias("predicted")).agg(F.collect_list("pairs").alias("notices"))
     common = lambda notice: F.size(F.array_intersect("pairs", notice))
     share = lambda notice: common(notice) / F.greatest(F.lit(1), F.least(F.size("pairs"), F.size(notice)))
     telling = F.exists("notices", lambda notice: (share(notice) >= LEAST_SHARED) & (common(notice) >= F.least(F.lit(LEAST_COMMON), F.size(notice))))
     judged = (predicted(model, paragraphs).join(F.broadcast(by_family), "predicted", "left")  # a row for each family
               .withColumn("shared", F.coalesce(F.array_max(F.transform("notices", share)), F.lit(0.0))))
-    sure = (F.col("probability") >= least) & (F.col("shared") >= LEAST_SHARED) & (cue | telling)
+    alike = (F.col("shared") >= LEAST_SHARED) & F.coalesce(telling, F.lit(False))
+    sure = (F.col("probability") >= least) & (alike | names_family(F.col("predicted"), F.col("paragraph")))
     return (judged.withColumn("family", F.when(sure, F.col("predicted")).otherwise(UNKNOWN)).filter(cue | (F.col("family") != UNKNOWN))
             .select("doc_id", "nth", "family", "probability", "shared", "paragraph"))

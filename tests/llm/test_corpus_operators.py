@@ -291,6 +291,24 @@ def test_reserved_rights_and_wrapped_lines_are_found(spark):
     assert {r.doc_id: r.family for r in licenses.scan(every, *licenses.train(plain)).collect()} == {i: f for i, (f, _) in enumerate(licenses.NOTICES)}
 
 
+def test_other_licences_are_no_known_family(spark):
+    """None of the licences below is among the notices learned from, though most share nearly all words with one."""
+    others = ["licensed under the terms of the Acme Commercial license", "Eclipse Public License 2.0", "Released under the ISC License.",
+              "Licensed under the GNU Lesser GPL 3", "Licensed under the GNU Affero GPL 3", "Licensed under the GNU GPL version 2", "SPDX-License-Identifier: LGPL-3.0-only",
+              "This work is licensed under the GNU Lesser General Public License, version 3.", "Licensed under the Apache License, Version 1.1.",
+              "Licensed under CC BY-NC-ND 4.0.", "Licensed under CC BY-ND 4.0.", "Licensed under CC BY 3.0.", "Released under the BSD 2-Clause License.",
+              "This work is licensed under a Creative Commons Attribution-NoDerivatives 4.0 International License.",
+              "This program is free software; you can redistribute it and/or modify it under the terms of the GNU General Public License as published by "
+              "the Free Software Foundation; either version 2 of the License, or any later version."]
+    known = {"Licensed under the GNU GPL version 3": "GPL-3.0", "The MIT License": "MIT", "SPDX-License-Identifier: Apache-2.0": "Apache-2.0"}
+    cases = dict.fromkeys(others, "unknown") | known
+    docs = spark.createDataFrame(list(enumerate(cases)), "doc_id long, text string")
+    plain = spark.createDataFrame([(0, "The children of the village walked to the river in the morning.\nNone of it was used in the book."), (1, None)], docs.schema)
+    found = {r.paragraph: r.family for r in licenses.scan(docs, *licenses.train(plain)).collect()}
+    assert found == {t: f for t, f in cases.items() if t in found} and set(known) <= set(found)
+    assert all("licen" not in t.lower() for t in set(others) - set(found))
+
+
 def test_shingles_do_not_depend_on_the_batch():
     import pyarrow as pa
     texts = pa.array(ODD_TEXTS + made_texts(20))
