@@ -12,10 +12,11 @@ nearly half of a language and source or more.
 The cutoff lies far beyond a normal distribution's tail, since clean texts have
 heavier ones; ``RESOLUTION`` keeps a share that nearly all texts of a source
 have in common, such as no symbols at all, from making the rest outliers.
-Groups of under ``LEAST_ROWS`` documents are judged by all documents of their
-language, and languages of under ``LEAST_ROWS`` together as one. Null languages
-and sources count as values. Null text has no words. Repeated rows count each
-for itself, and an empty table gives an empty result.
+Every estimate is averaged with that of the whole language, which weighs as much
+as ``PRIOR`` documents: a small group is judged by its language, a large one by
+itself, and no verdict jumps when a group grows. Null languages and sources count
+as values. Null text has no words. Repeated rows count each for itself, and an
+empty table gives an empty result.
 """
 
 from __future__ import annotations
@@ -33,7 +34,7 @@ MAX_REPEATED_PERCENT = 50
 CORE = 0.5
 STEPS = 3
 CUTOFF = 8.0
-LEAST_ROWS = 100
+PRIOR = 100
 # Word length (log), symbols and repeated words (arcsine roots of shares): differences below these mean nothing.
 # At 0.09, texts with 44% repeated words or more are outliers where others repeat nothing.
 RESOLUTION = (0.05, 0.05, 0.09)
@@ -105,33 +106,49 @@ def with_distance(rows: DataFrame, estimates: DataFrame, by: str = "stratum") ->
 
 
 def moments(rows: DataFrame) -> DataFrame:
-    """Mean and inverse covariance of each stratum."""
+    """Mean and covariance of each stratum."""
     covariance = {f"c{i}{j}": F.covar_pop(STATISTICS[i], STATISTICS[j]) + (RESOLUTION[i] ** 2 if i == j else 0.0) for i, j in CROSS}
-    return (rows.groupBy("stratum")
-            .agg(*(F.avg(x).alias(f"m{k}") for k, x in enumerate(STATISTICS)), *(c.alias(n) for n, c in covariance.items()))
-            .select("stratum", "m0", "m1", "m2", *(c.alias(n) for n, c in inverse().items())))
+    return rows.groupBy("stratum").agg(*(F.avg(x).alias(f"m{k}") for k, x in enumerate(STATISTICS)), *(c.alias(n) for n, c in covariance.items()))
 
 
-def outliers(counts: DataFrame, folder: str) -> DataFrame:
-    """Add ``outlier`` to rows of counts with ``lang`` and ``source``.
+def inverted(estimates: DataFrame) -> DataFrame:
+    """Estimates with the inverse in place of the covariance."""
+    return estimates.select("stratum", "m0", "m1", "m2", *(c.alias(n) for n, c in inverse().items()))
+
+
+def blended(estimates: DataFrame, groups: DataFrame) -> DataFrame:
+    """Each group's estimate averaged with its language's, which weighs as much as ``PRIOR`` documents.
+
+    ``groups`` has the strata ``own`` and ``language`` and the number ``n`` of documents.
+    """
+    share = F.col("n") / (F.col("n") + PRIOR)
+    names = [c for c in estimates.columns if c != "stratum"]
+    side = lambda key: estimates.select(F.col("stratum").alias(key), F.struct(*names).alias(f"{key}_estimate"))
+    return (groups.join(side("own"), "own").join(side("language"), "language")
+            .select(F.col("own").alias("stratum"), *((share * F.col(f"own_estimate.{c}") + (1 - share) * F.col(f"language_estimate.{c}")).alias(c) for c in names)))
+
+
+def distances(counts: DataFrame, folder: str) -> DataFrame:
+    """Add ``distance``, squared, from their group's usual texts to rows of counts with ``lang`` and ``source``.
 
     Intermediate estimates are kept in ``folder``, which all machines share.
     """
     keyed = statistics(counts).withColumns({"own": F.xxhash64("lang", "source", F.lit("source")), "language": F.xxhash64("lang", F.lit("language"))})
-    sizes = keyed.groupBy("own", "language").agg(F.count("*").alias("n"))
-    languages = sizes.groupBy("language").agg((F.sum("n") >= LEAST_ROWS).alias("common"), (F.min("n") < LEAST_ROWS).alias("needed"))
-    stratum = F.when(F.col("n") >= LEAST_ROWS, F.col("own")).when(F.col("common"), F.col("language")).otherwise(0)
-    # A large group's documents also count for their language if a small group is judged by it.
-    strata = F.array_distinct(F.array("stratum", F.when(F.col("common") & F.col("needed"), F.col("language")).otherwise(F.col("stratum"))))
-    groups = materialize(sizes.join(languages, "language").withColumn("stratum", stratum).select("own", "stratum", strata.alias("strata")), folder, "groups")
-    members = keyed.select("own", *STATISTICS).join(groups.select("own", F.explode("strata").alias("stratum")), "own").drop("own")
-    members = materialize(members, folder, "statistics")
+    groups = materialize(keyed.groupBy("own", "language").agg(F.count("*").alias("n")), folder, "groups")
+    members = materialize(keyed.select(F.explode(F.array("own", "language")).alias("stratum"), *STATISTICS), folder, "statistics")
     start = members.groupBy("stratum").agg(*(F.percentile_approx(x, 0.5).alias(f"m{k}") for k, x in enumerate(STATISTICS)))
-    estimates = start.select("*", *(F.lit(RESOLUTION[i] ** -2 if i == j else 0.0).alias(f"i{i}{j}") for i, j in CROSS))
+    nearest = start.select("*", *(F.lit(RESOLUTION[i] ** -2 if i == j else 0.0).alias(f"i{i}{j}") for i, j in CROSS))
     for step in range(STEPS):
-        near = with_distance(members, materialize(estimates, folder, f"estimates-{step}"))
+        near = with_distance(members, materialize(nearest, folder, f"estimates-{step}"))
         core = near.groupBy("stratum").agg(F.percentile_approx("distance", CORE).alias("farthest"))
         estimates = moments(near.join(core, "stratum").filter("distance <= farthest"))
+        nearest = inverted(estimates)
+    estimates = materialize(estimates, folder, "estimates")
     # Only the estimates travel to the rows, which may carry whole texts.
-    own = materialize(groups.select("own", "stratum").join(estimates, "stratum").drop("stratum"), folder, "estimates")
-    return with_distance(keyed, own, "own").withColumn("outlier", F.col("distance") > CUTOFF ** 2).select(*counts.columns, "outlier")
+    own = materialize(inverted(blended(estimates, groups)).withColumnRenamed("stratum", "own"), folder, "blended")
+    return with_distance(keyed, own, "own").select(*counts.columns, "distance")
+
+
+def outliers(counts: DataFrame, folder: str) -> DataFrame:
+    """Add ``outlier`` to rows of counts with ``lang`` and ``source``; see ``distances``."""
+    return distances(counts, folder).select(*counts.columns, (F.col("distance") > CUTOFF ** 2).alias("outlier"))

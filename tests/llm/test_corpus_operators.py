@@ -186,6 +186,33 @@ def test_repetition_alone_makes_an_outlier(spark):
     assert outlier_ids(spark, clean + [(1000, 200, 1030, 0, 0, 96, "en", "s")]) == {1000}
 
 
+def test_distances_equal_numpy(spark):
+    """Distances from blended estimates of small and large made-up groups, computed again step by step."""
+    rng = np.random.default_rng(2)
+    groups = [("en", "a")] * 300 + [("en", "b")] * 101 + [("en", "c")] * 7 + [("de", "a")] * 40
+    rows = [(i, 200, int(rng.integers(900, 1300)), int(rng.integers(0, 30)), 0, int(rng.integers(0, 60)), *g) for i, g in enumerate(groups)]
+    x = np.array([(np.log(r[2] / r[1]), np.arcsin(np.sqrt(r[3] / r[1])), np.arcsin(np.sqrt(r[5] / r[1]))) for r in rows])
+    square = lambda v, mean, inverse: np.einsum("ij,jk,ik->i", v - mean, inverse, v - mean)
+    lowest = lambda v, p: np.sort(v, axis=0)[int(np.ceil(p * len(v))) - 1]
+
+    def estimate(v):
+        mean, covariance = lowest(v, 0.5), np.diag(np.square(quality.RESOLUTION))
+        for _ in range(quality.STEPS):
+            distance = square(v, mean, np.linalg.inv(covariance))
+            core = v[distance <= lowest(distance, quality.CORE)]
+            mean, covariance = core.mean(axis=0), np.cov(core.T, bias=True) + np.diag(np.square(quality.RESOLUTION))
+        return mean, covariance
+
+    expected = np.zeros(len(rows))
+    for group in set(groups):
+        inside, language = np.array([g == group for g in groups]), np.array([g[0] == group[0] for g in groups])
+        share = inside.sum() / (inside.sum() + quality.PRIOR)
+        mean, covariance = (share * a + (1 - share) * b for a, b in zip(estimate(x[inside]), estimate(x[language])))
+        expected[inside] = square(x[inside], mean, np.linalg.inv(covariance))
+    found = quality.distances(spark.createDataFrame(rows, COUNTS), run_folder(spark, "test")).collect()
+    assert np.allclose([r.distance for r in sorted(found, key=lambda r: r.doc_id)], expected)
+
+
 def test_small_groups_are_judged_by_their_language(spark):
     # In the small sources most texts are odd for their language: every second word is a symbol.
     large = [(i, 200, 1000 + i % 60, 0, 0, 0, "en", "large") for i in range(300)]
