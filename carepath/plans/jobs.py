@@ -91,12 +91,11 @@ def label_admissions(stays: DataFrame, labels, emergency_coded: bool = True) ->
 
 
 def sweep_paths(stays: DataFrame, labels, max_step: int = 3) -> DataFrame:
-    """Flow path of every (label, admission, stay)."""
-    keyed = label_admissions(stays, labels)
-    anchored = pw.truncate_pathways(pw.closed_path(True), max_step, True)
-    free = pw.truncate_pathways(pw.closed_path(False), max_step, True)
-    path = pw.relabel_path(F.when(F.col("admission") == "emergency", anchored).otherwise(free))
-    return keyed.select("label", "admission", "visit_id", path.alias("path"))
+    """Flow path of every (label, admission, stay); a stay's two paths are built once, before it is repeated."""
+    path = lambda anchored: pw.relabel_path(pw.truncate_pathways(pw.closed_path(anchored), max_step, True))
+    built = stays.select("visit_id", "type_visite", "mode_entree", "labels_any", "labels_emergency", path(True).alias("anchored"), path(False).alias("free"))
+    return label_admissions(built, labels).select(
+        "label", "admission", "visit_id", F.when(F.col("admission") == "emergency", F.col("anchored")).otherwise(F.col("free")).alias("path"))
 
 
 def sweep_distributions(profile_counts: DataFrame, labels, remove_emergency: bool = True) -> DataFrame:
